@@ -102,7 +102,7 @@ def global_row_index(df: DataFrame, order_cols: Sequence[str], out: str = "row_i
                                weight="_gri_m", out="_gri_o", bucket_key=bucket_key,
                                rows_per_bucket=rows_per_bucket)
     expanded = expand_counts(numbered, "_gri_m", "_gri_j")
-    return expanded.withColumn(out, F.col("_gri_o") + F.col("_gri_j") + 1).drop("_gri_m", "_gri_o", "_gri_j")
+    return expanded.select(*cols, (F.col("_gri_o") + F.col("_gri_j") + 1).alias(out))
 
 
 def group_row_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -115,7 +115,7 @@ def group_row_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     numbered = running_offsets(collapsed, group_cols, [*order_cols, *rest], weight="_gri_m",
                                out="_gri_o", bucket_key=bucket_key, rows_per_bucket=rows_per_bucket)
     expanded = expand_counts(numbered, "_gri_m", "_gri_j")
-    return expanded.withColumn(out, F.col("_gri_o") + F.col("_gri_j") + 1).drop("_gri_m", "_gri_o", "_gri_j")
+    return expanded.select(*cols, (F.col("_gri_o") + F.col("_gri_j") + 1).alias(out))
 
 
 def expand_counts(df: DataFrame, count_col: str, index_col: str, chunk: int = EXPAND_CHUNK,
