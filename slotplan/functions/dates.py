@@ -44,7 +44,7 @@ def parse_day(text: Column | str) -> Column:
     t = _col(text)
     return F.when(
         t.rlike(DAY_FIRST_PATTERN),
-        F.try_to_date(F.regexp_replace(t, r"^\s+|\s+$", ""), F.lit(DAY_FIRST_FORMAT)),
+        F.try_to_date(F.regexp_replace(t, r"^\s+|\s+$", ""), DAY_FIRST_FORMAT),
     )
 
 

@@ -127,6 +127,11 @@ SELECT city, count(*) AS population, rank() OVER (ORDER BY count(*) DESC) AS seq
 FROM employees GROUP BY city
 """
 
+DRIVE_PLAN_SQL = """
+WITH d AS (SELECT city, count(*) AS population, rank() OVER (ORDER BY count(*) DESC) AS sequence FROM employees GROUP BY city)
+SELECT e.*, d.population, d.sequence FROM employees e JOIN d ON e.city = d.city
+"""
+
 DENSITY_BY_CITY_STATE_SQL = """
 SELECT city, state, count(*) AS population, rank() OVER (ORDER BY count(*) DESC) AS sequence
 FROM employees GROUP BY city, state
