@@ -25,36 +25,61 @@ def attendance_history(checkins: DataFrame) -> DataFrame:
                        (F.col("status") == NO_SHOW).cast("int").alias("missed"), "event_time", "checkin_id")
 
 
-def fit_no_show_model(history: DataFrame, city_strength: float = 20.0) -> tuple[DataFrame, DataFrame, F.Column]:
+# Prior strength used when groups differ no more than chance alone explains.
+NO_SPREAD_STRENGTH = 1e12
+
+
+def prior_strength(groups: DataFrame, missed: str, visits: str, overall) -> F.Column:
+    """Empirical-Bayes weight, in visits, of the overall rate against a group's own rate.
+
+    The chi-square statistic X = sum n (r - p)^2 / (p (1 - p)) over G groups is about G
+    when groups differ only by chance. Only when X exceeds G by three standard
+    deviations (sqrt(2G)) is the spread between groups taken as real; then, by the
+    method of moments for a beta-binomial, the between-group variance is
+    p (1 - p) (X - G) / N and the weight is p (1 - p) / variance - 1. Otherwise every
+    group gets the overall rate.
+    """
+    rate = F.col(missed) / F.col(visits)
+    pq = overall * (F.lit(1.0) - overall)
+    stats = groups.agg((F.sum(F.col(visits) * (rate - overall) * (rate - overall)) / pq).alias("_x"),
+                       F.sum(visits).alias("_n"), F.count(F.lit(1)).alias("_g"))
+    real = F.col("_x") > F.col("_g") + 3 * F.sqrt(2 * F.col("_g"))
+    spread = pq * (F.col("_x") - F.col("_g")) / F.col("_n")
+    strength = F.when(real & (spread > 0), pq / spread - 1).otherwise(F.lit(NO_SPREAD_STRENGTH))
+    return stats.select(F.greatest(strength, F.lit(0.0))).scalar()
+
+
+def fit_no_show_model(history: DataFrame) -> tuple[DataFrame, DataFrame, F.Column, F.Column]:
     """No-show rates shrunk toward broader rates (empirical Bayes).
 
-    Returns (rate per city and weekday, per-employee visit counts, overall rate). A
-    city-weekday rate is pulled toward the overall rate with the weight of
-    ``city_strength`` visits.
+    Returns (rate per city and weekday, per-employee visit counts, overall rate,
+    person prior strength). Each level is pulled toward the level above it with a
+    strength estimated from the data.
     """
     overall = history.agg(F.avg("missed")).scalar()
     per_place = history.groupBy("city", "weekday").agg(F.sum("missed").alias("_m"), F.count(F.lit(1)).alias("_n"))
+    place_strength = prior_strength(per_place, "_m", "_n", overall)
     per_place = per_place.select("city", "weekday",
-                                 ((F.col("_m") + F.lit(city_strength) * overall) / (F.col("_n") + city_strength)).alias("place_rate"))
+                                 ((F.col("_m") + place_strength * overall) / (F.col("_n") + place_strength)).alias("place_rate"))
     per_person = history.groupBy("emp_id").agg(F.sum("missed").alias("missed_before"), F.count(F.lit(1)).alias("visits"))
-    return per_place, per_person, overall
+    person_strength = prior_strength(per_person, "missed_before", "visits", overall)
+    return per_place, per_person, overall, person_strength
 
 
-def predict_no_show(planned: DataFrame, history: DataFrame, person_strength: float = 3.0,
-                    city_strength: float = 20.0) -> DataFrame:
+def predict_no_show(planned: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``p_no_show`` to planned visits (emp_id, city, slot_day).
 
-    The estimate starts from the rate of the city on that weekday (or the overall rate
-    where the place has no history) and is moved toward the person's own record, with
-    the place rate counting as ``person_strength`` visits.
+    The estimate starts from the rate of the city on that weekday (the overall rate
+    where the place has no history) and moves toward the person's own record as far as
+    the spread between people in the history supports.
     """
-    per_place, per_person, overall = fit_no_show_model(history, city_strength)
+    per_place, per_person, overall, person_strength = fit_no_show_model(history)
     planned = planned.withColumn("weekday", F.dayofweek("slot_day"))
     joined = planned.join(per_place, ["city", "weekday"], "left").join(per_person, "emp_id", "left")
     prior = F.coalesce(F.col("place_rate"), overall)
     m = F.coalesce(F.col("missed_before"), F.lit(0))
     n = F.coalesce(F.col("visits"), F.lit(0))
-    p = (m + F.lit(person_strength) * prior) / (n + F.lit(person_strength))
+    p = (m + person_strength * prior) / (n + person_strength)
     return joined.withColumn("p_no_show", p.cast("double")).withColumn("visits", n.cast("long")) \
         .withColumn("missed_before", m.cast("long")).drop("weekday", "place_rate")
 
