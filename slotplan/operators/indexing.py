@@ -3,16 +3,19 @@
 A ranking window with no partition key (or one hot partition key) sorts every row in a
 single task. These operators give the same numbers with work spread over the cluster:
 
-1. Per group, the range of a numeric *bucket key* that never decreases in the sort
-   order is cut into equal-width buckets, enough that each holds about
-   ``rows_per_bucket`` rows. A hot group therefore becomes many buckets.
-2. Each bucket's total weight is summed (a small table) and a running sum over the
-   buckets of a group gives every bucket its starting offset.
-3. Inside a bucket, a window ordered by the full sort key adds the running sum of the
-   rows before. Bucket start + in-bucket sum is the exact running offset.
-
-All three steps are ordinary aggregations, windows and equi-joins, so adaptive query
-execution may broadcast the small sides and split skewed partitions.
+1. A seeded sample finds the *hot* groups, those with more than about
+   ``rows_per_bucket`` rows (the whole table is one group for a global order). For
+   each, the sampled range of a numeric *bucket key*, which never decreases in the
+   sort order, is cut into equal-width buckets. Only the ``MAX_HOT_GROUPS`` largest
+   are kept, so this table has a fixed size bound and is broadcast.
+2. One window, partitioned by (group, bucket) and ordered by the full sort key, gives
+   every row the running sum of the rows before it in its bucket and the bucket's
+   total. Groups that are not hot form a single bucket, so for them this is the whole
+   computation: one shuffle.
+3. For hot groups only, a running sum over the bucket totals gives each bucket its
+   starting offset (again a bounded, broadcast table).
+
+The sample only decides how work is split; the numbers are exact whatever it holds.
 """
 
 from __future__ import annotations
@@ -24,11 +27,17 @@ from pyspark.sql import functions as F
 
 from slotplan.functions.dates import int_div
 
-ROWS_PER_BUCKET = 1 << 20
-MAX_BUCKETS = 1 << 16
+ROWS_PER_BUCKET = 1 << 18
+MAX_BUCKETS = 1 << 14
+# Only the largest groups are split; any others stay exact in a single bucket.
+MAX_HOT_GROUPS = 4096
 EXPAND_CHUNK = 1 << 16
+# Sampled rows expected per full bucket when looking for hot groups.
+SAMPLED_ROWS_PER_BUCKET = 2000
+SAMPLE_SEED = 20210825
 
-_HELPERS = ("_ro_g", "_ro_k", "_ro_w", "_ro_lo", "_ro_width", "_ro_b", "_ro_bs", "_ro_in", "_ro_n")
+_HELPERS = ("_ro_g", "_ro_k", "_ro_w", "_ro_lo", "_ro_width", "_ro_nb", "_ro_b", "_ro_bs", "_ro_in",
+            "_ro_bw", "_ro_gt")
 
 
 def _as_long_key(key: Column, dtype: str) -> Column:
@@ -39,6 +48,22 @@ def _as_long_key(key: Column, dtype: str) -> Column:
     return key.cast("long")
 
 
+def hot_groups(df: DataFrame, groups: Sequence[str], key: str, rows_per_bucket: int,
+               max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """Groups estimated (from a seeded sample) to hold more than ``rows_per_bucket``
+    rows, with equal-width bucket boundaries over the sampled range of ``key``:
+    (groups..., _ro_lo, _ro_width, _ro_nb)."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_BUCKET / float(rows_per_bucket))
+    sample = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
+    est = F.count(F.lit(1)) / F.lit(fraction)
+    stats = sample.groupBy(*groups).agg(est.alias("_est"), F.min(key).alias("_ro_lo"), F.max(key).alias("_ro_hi"))
+    nb = F.least(F.lit(max_buckets), F.ceil(F.col("_est") / F.lit(rows_per_bucket))).cast("long")
+    stats = stats.withColumn("_ro_nb", nb).where(F.col("_ro_nb") > 1)
+    stats = stats.orderBy(F.desc("_est")).limit(MAX_HOT_GROUPS)
+    return stats.select(*groups, "_ro_lo", (int_div(F.col("_ro_hi") - F.col("_ro_lo"), F.col("_ro_nb")) + 1).alias("_ro_width"),
+                        "_ro_nb")
+
+
 def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                     weight: str | None = None, out: str = "offset", bucket_key: Column | None = None,
                     total_out: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
@@ -46,47 +71,48 @@ def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """Add ``out``: the sum of ``weight`` (1 per row by default) over the rows of the same
     group that come before this row in ``order_cols`` order.
 
-    ``bucket_key`` must be a non-NULL numeric column that never decreases in that order;
-    by default the first order column is used (numbers, dates and timestamps qualify).
+    ``bucket_key`` must be a numeric column that never decreases in that order; by
+    default the first order column is used (numbers, dates and timestamps qualify).
     Rows that tie on the whole order get distinct offsets in an unspecified order.
     With ``total_out`` the group's total weight is added as well.
     """
     groups = list(group_cols)
-    is_global = not groups
-    if is_global:
+    if not groups:
         df = df.withColumn("_ro_g", F.lit(0))
         groups = ["_ro_g"]
     if bucket_key is None:
         first = order_cols[0]
-        name = first if isinstance(first, str) else None
-        if name is None:
+        if not isinstance(first, str):
             raise ValueError("bucket_key is required when the first order column is an expression")
-        bucket_key = _as_long_key(F.col(name), dict(df.dtypes)[name])
+        bucket_key = _as_long_key(F.col(first), dict(df.dtypes)[first])
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    df = df.withColumn("_ro_k", bucket_key.cast("long")).withColumn("_ro_w", w)
-
-    n_buckets = F.greatest(F.lit(1), F.least(F.lit(max_buckets), F.ceil(F.col("_ro_n") / F.lit(rows_per_bucket)))).cast("long")
-    stats_cols = [F.min("_ro_k").alias("_ro_lo"), F.max("_ro_k").alias("_ro_hi"), F.count(F.lit(1)).alias("_ro_n")]
+    df = df.withColumns({"_ro_k": bucket_key.cast("long"), "_ro_w": w})
+
+    hot = hot_groups(df, groups, "_ro_k", rows_per_bucket, max_buckets)
+    rows = df.join(F.broadcast(hot), groups, "left")
+    spread = int_div(F.coalesce(F.col("_ro_k"), F.col("_ro_lo")) - F.col("_ro_lo"), F.col("_ro_width"))
+    bucket = F.when(F.col("_ro_lo").isNull(), F.lit(0).cast("long")).otherwise(
+        F.least(F.col("_ro_nb") - 1, F.greatest(F.lit(0).cast("long"), spread)))
+    rows = rows.withColumn("_ro_b", bucket)
+
+    in_bucket = Window.partitionBy(*groups, "_ro_b").orderBy(*order_cols)
+    rows = rows.withColumns({
+        "_ro_in": F.coalesce(F.sum("_ro_w").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_ro_bw": F.sum("_ro_w").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+
+    # Bucket starts of hot groups: at most MAX_HOT_GROUPS x max_buckets rows.
+    buckets = (rows.where(F.col("_ro_lo").isNotNull()).groupBy(*groups, "_ro_b").agg(F.max("_ro_bw").alias("_ro_bw")))
+    before = Window.partitionBy(*groups).orderBy("_ro_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    starts = buckets.select(*groups, "_ro_b", F.coalesce(F.sum("_ro_bw").over(before), F.lit(0)).alias("_ro_bs"),
+                            F.sum("_ro_bw").over(whole).alias("_ro_gt"))
+    result = rows.join(F.broadcast(starts), [*groups, "_ro_b"], "left")
+    extra = {out: (F.coalesce(F.col("_ro_bs"), F.lit(0)) + F.col("_ro_in")).cast("long")}
     if total_out:
-        stats_cols.append(F.sum("_ro_w").alias(total_out))
-    stats = (df.groupBy(*groups).agg(*stats_cols)
-             .withColumn("_ro_width", int_div(F.col("_ro_hi") - F.col("_ro_lo"), n_buckets) + 1)
-             .drop("_ro_hi", "_ro_n"))
-    # One stats row per group: a single row when global, which is always safe to broadcast.
-    stats = F.broadcast(stats) if is_global else stats
-    rows = (df.join(stats, groups)
-            .withColumn("_ro_b", int_div(F.coalesce(F.col("_ro_k"), F.col("_ro_lo")) - F.col("_ro_lo"), F.col("_ro_width")))
-            .drop("_ro_lo", "_ro_width", "_ro_k"))
-
-    totals = rows.groupBy(*groups, "_ro_b").agg(F.sum("_ro_w").alias("_ro_bw"))
-    before_bucket = Window.partitionBy(*groups).orderBy("_ro_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(*groups, "_ro_b", F.coalesce(F.sum("_ro_bw").over(before_bucket), F.lit(0)).alias("_ro_bs"))
-
-    before_row = Window.partitionBy(*groups, "_ro_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_ro_in", F.coalesce(F.sum("_ro_w").over(before_row), F.lit(0)))
-    result = (rows.join(starts, [*groups, "_ro_b"])
-              .withColumn(out, (F.col("_ro_bs") + F.col("_ro_in")).cast("long")))
-    return result.drop(*[c for c in _HELPERS if c in result.columns], "_ro_bw")
+        extra[total_out] = F.coalesce(F.col("_ro_gt"), F.col("_ro_bw")).cast("long")
+    result = result.withColumns(extra)
+    return result.drop(*[c for c in _HELPERS if c in result.columns and c not in (out, total_out)], "_ro_hi")
 
 
 def global_row_index(df: DataFrame, order_cols: Sequence[str], out: str = "row_idx",

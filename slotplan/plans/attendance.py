@@ -15,6 +15,7 @@ from slotplan.functions.dates import as_date, check_capacity, day_of_position, u
 from slotplan.operators.indexing import expand_counts, running_offsets
 from slotplan.plans.checkins import NO_SHOW, VACCINATED, distinct_messages
 from slotplan.plans.schedule import serial_schedule
+from slotplan.session import ensure_checkpoint_dir
 
 
 def attendance_history(checkins: DataFrame) -> DataFrame:
@@ -126,6 +127,9 @@ def reschedule_no_shows(employees: DataFrame, checkins: DataFrame, start: dt.dat
     total = people.agg(F.count(F.lit(1))).scalar()
     misses = misses_before_attending(checkins)
     person = planned.join(misses, "emp_id", "left").withColumn("misses", F.coalesce("misses", F.lit(0)).cast("long"))
+    # Every round reads the placed people again: cut the lineage once, in the shared folder.
+    ensure_checkpoint_dir(employees.sparkSession)
+    person = person.checkpoint(eager=True)
 
     rounds = expand_counts(person.where(F.col("misses") > 0).select("emp_id", "pos", "misses"), "misses", "_r")
     rounds = rounds.withColumn("round", F.col("_r") + 1).drop("_r", "misses")

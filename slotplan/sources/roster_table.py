@@ -24,7 +24,7 @@ from slotplan.plans.roster import latest_changes
 from slotplan.session import ensure_checkpoint_dir
 from slotplan.sources.tables import CURRENT_ROSTER_COLUMNS, ROSTER_TEXT_COLUMNS
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 _ROWS_SCHEMA = T.StructType(
     [T.StructField("emp_id", T.LongType(), False)]
@@ -61,7 +61,7 @@ class RosterTable:
     def seed(self, roster: DataFrame) -> "RosterTable":
         """Replace the table with ``roster`` (emp_id and the twelve text columns)."""
         rows = roster.select(*CURRENT_ROSTER_COLUMNS).withColumn("_op", F.lit(None).cast("string"))
-        (rows.withColumn("bucket", self._bucket()).write.mode("overwrite")
+        (rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(self.rows_path))
         empty = self.spark.createDataFrame([], _APPLIED_SCHEMA)
         (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -100,7 +100,7 @@ class RosterTable:
                        .unionByName(winners.select("emp_id", "changed_at", "change_id", "bucket"))
                        .checkpoint(eager=True))
 
-        (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (new_rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.rows_path))
-        (new_applied.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (new_applied.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.applied_path))
