@@ -81,6 +81,38 @@ def run_campaigns(employees: DataFrame, campaigns: DataFrame, out: str) -> DataF
     return reports.select("campaign_id", "city", "first_day", "last_day", "span_days", "time_taken")
 
 
+def plan_adherence(employees: DataFrame, campaigns: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Per valid campaign and city: the planned last day against the last day a
+    vaccination for that campaign was recorded there, and the delay in days.
+
+    Reports come from one shared one-copy group table; the campaign table holds planner
+    entries, so its parameters are read once to build each campaign's report.
+    """
+    groups = plans.roster_groups(employees)
+    params = plans.valid_campaigns(campaigns).orderBy("campaign_id").collect()
+    planned = None
+    for p in params:
+        report = plans.campaign_report(groups, p.mode_key, p.start_date, int(p.capacity), int(p.copies),
+                                       bool(p.drop_partial_day)).select(
+            F.lit(p.campaign_id).cast("long").alias("campaign_id"), "city", F.col("last_day").alias("planned_last"))
+        planned = report if planned is None else planned.unionByName(report)
+    if planned is None:
+        return _empty_adherence(employees.sparkSession)
+    vac = checkins.where(F.col("status") == "vaccinated").dropDuplicates(["checkin_id"])
+    actual = vac.groupBy("campaign_id", "city").agg(F.max(dates.utc_day("event_time")).alias("actual_last"))
+    joined = planned.join(actual, ["campaign_id", "city"], "left")
+    return joined.withColumn("delay_days", dates.date_span("planned_last", "actual_last"))
+
+
+def _empty_adherence(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "campaign_id bigint, city string, planned_last date, actual_last date, delay_days bigint")
+
+
+def campaign_plan_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Planned against recorded last vaccination day per campaign and city."""
+    return plan_adherence(tables.employees(spark, root), tables.campaigns(spark, root), tables.checkins(spark, root))
+
+
 def campaign_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """Run every valid planned campaign over the roster; one report per campaign."""
     return run_campaigns(tables.employees(spark, root), tables.campaigns(spark, root), run_dir(spark, "campaign_batch_run"))
@@ -153,3 +185,12 @@ SELECT v.campaign_id, min(s.slot_day) AS first_day, max(s.slot_day) AS last_day,
        date_diff('day', min(s.slot_day), max(s.slot_day)) + 1 AS days, count(s.slot_day) AS people
 FROM v LEFT JOIN slots s USING (campaign_id) GROUP BY v.campaign_id
 """
+
+CAMPAIGN_PLAN_ADHERENCE_SQL = _CAMPAIGN_SLOTS + """,
+planned AS (SELECT campaign_id, city, max(slot_day) AS planned_last FROM slots GROUP BY campaign_id, city),
+actual AS (
+  SELECT campaign_id, city, max(CAST(timezone('UTC', event_time) AS DATE)) AS actual_last
+  FROM (SELECT DISTINCT ON (checkin_id) * FROM checkins) WHERE status = 'vaccinated' GROUP BY campaign_id, city)
+SELECT p.campaign_id, p.city, p.planned_last, a.actual_last, date_diff('day', p.planned_last, a.actual_last) AS delay_days
+FROM planned p LEFT JOIN actual a ON p.campaign_id = a.campaign_id AND p.city = a.city
+"""

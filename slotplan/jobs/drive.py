@@ -267,3 +267,24 @@ SELECT k.capacity, DATE '2021-08-25' + CAST(max(d) AS INTEGER) AS last_day,
        count(*) FILTER (WHERE d = (SELECT max(d) FROM ends)) AS bottleneck
 FROM ends, k GROUP BY k.capacity
 """
+
+
+def serial_report_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Serial report whose queue unit is the cleaned city key (trimmed, case-folded, '' as
+    missing), so spelling variants of one city are planned together."""
+    emp = tables.employees(spark, root).select("emp_id", fold_key("city").alias("city_key"))
+    return reports.serial_report(emp, "city_key", START, CAPACITY)
+
+
+SERIAL_REPORT_NORMALIZED_SQL = """
+WITH e AS (SELECT emp_id, nullif(lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')), '') AS city_key FROM employees),
+dens AS (SELECT city_key, rank() OVER (ORDER BY count(*) DESC) AS sequence FROM e GROUP BY city_key),
+slots AS (
+  SELECT e.city_key, DATE '2021-08-25' + CAST((row_number() OVER (ORDER BY d.sequence, e.city_key, e.emp_id) - 1) // 100 AS INTEGER) AS slot_day
+  FROM e JOIN dens d ON e.city_key = d.city_key)
+SELECT city_key, min(slot_day) AS first_day, max(slot_day) AS last_day,
+       date_diff('day', min(slot_day), max(slot_day)) AS span_days,
+       CASE WHEN date_diff('day', min(slot_day), max(slot_day)) = 0 THEN '0 seconds'
+            ELSE CAST(24 * date_diff('day', min(slot_day), max(slot_day)) AS VARCHAR) || ' hours' END AS time_taken
+FROM slots GROUP BY city_key
+"""
