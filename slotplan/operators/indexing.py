@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 
 from slotplan.functions.dates import int_div
 
-ROWS_PER_BUCKET = 1 << 18
+ROWS_PER_BUCKET = 1 << 16
 MAX_BUCKETS = 1 << 14
 # Only the largest groups are split; any others stay exact in a single bucket.
 MAX_HOT_GROUPS = 4096
+# Buckets over all hot groups together, which bounds the broadcast bucket-start table.
+MAX_TOTAL_BUCKETS = 1 << 16
 EXPAND_CHUNK = 1 << 16
 # Sampled rows expected per full bucket when looking for hot groups.
 SAMPLED_ROWS_PER_BUCKET = 2000
@@ -60,6 +62,10 @@ def hot_groups(df: DataFrame, groups: Sequence[str], key: str, rows_per_bucket:
     nb = F.least(F.lit(max_buckets), F.ceil(F.col("_est") / F.lit(rows_per_bucket))).cast("long")
     stats = stats.withColumn("_ro_nb", nb).where(F.col("_ro_nb") > 1)
     stats = stats.orderBy(F.desc("_est")).limit(MAX_HOT_GROUPS)
+    # Share MAX_TOTAL_BUCKETS among the hot groups (a window over at most MAX_HOT_GROUPS rows).
+    total = F.sum("_ro_nb").over(Window.partitionBy())
+    share = F.floor(F.col("_ro_nb") * F.lit(MAX_TOTAL_BUCKETS) / total).cast("long")
+    stats = stats.withColumn("_ro_nb", F.greatest(F.lit(2).cast("long"), F.least(F.col("_ro_nb"), share)))
     return stats.select(*groups, "_ro_lo", (int_div(F.col("_ro_hi") - F.col("_ro_lo"), F.col("_ro_nb")) + 1).alias("_ro_width"),
                         "_ro_nb")
 
@@ -93,7 +99,9 @@ def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     spread = int_div(F.coalesce(F.col("_ro_k"), F.col("_ro_lo")) - F.col("_ro_lo"), F.col("_ro_width"))
     bucket = F.when(F.col("_ro_lo").isNull(), F.lit(0).cast("long")).otherwise(
         F.least(F.col("_ro_nb") - 1, F.greatest(F.lit(0).cast("long"), spread)))
-    rows = rows.withColumn("_ro_b", bucket)
+    # Shuffle on (group, bucket) explicitly: an input already partitioned by the group
+    # alone would otherwise satisfy the window and keep a hot group in one task.
+    rows = rows.withColumn("_ro_b", bucket).repartition(*groups, "_ro_b")
 
     in_bucket = Window.partitionBy(*groups, "_ro_b").orderBy(*order_cols)
     rows = rows.withColumns({
@@ -101,7 +109,7 @@ def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
         "_ro_bw": F.sum("_ro_w").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     })
 
-    # Bucket starts of hot groups: at most MAX_HOT_GROUPS x max_buckets rows.
+    # Bucket starts of hot groups: at most MAX_TOTAL_BUCKETS + 2 x MAX_HOT_GROUPS rows.
     buckets = (rows.where(F.col("_ro_lo").isNotNull()).groupBy(*groups, "_ro_b").agg(F.max("_ro_bw").alias("_ro_bw")))
     before = Window.partitionBy(*groups).orderBy("_ro_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)

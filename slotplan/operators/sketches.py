@@ -9,7 +9,7 @@ by at most n / (summary + 1). Only the summaries are shuffled.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _TOTAL = "__rows_in_task__"
@@ -40,6 +40,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, max_error
     parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summaries(column, summary), "value string, n long, is_total boolean")
     merged = parts.groupBy("value", "is_total").agg(F.sum("n").alias("n"))
-    total = merged.where("is_total").agg(F.sum("n")).scalar()
-    found = merged.where(~F.col("is_total") & (F.col("n") >= (min_share - max_error_share) * total))
+    # Summaries hold at most (summary + 1) rows per task, so one window over them is small.
+    total = F.sum(F.when(F.col("is_total"), F.col("n"))).over(Window.partitionBy())
+    found = merged.withColumn("_total", total).where(
+        ~F.col("is_total") & (F.col("n") >= (min_share - max_error_share) * F.col("_total")))
     return found.select(F.col("value").alias(column), F.col("n").alias("rows"))

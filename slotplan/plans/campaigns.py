@@ -50,8 +50,9 @@ def campaign_spans(employees: DataFrame, campaigns: DataFrame, key: str = "city"
     when its largest group does.
     """
     scheduled = employees.where(F.col(key).isNotNull())
-    n = scheduled.agg(F.count(F.lit(1))).scalar()
-    largest = scheduled.groupBy(key).agg(F.count(F.lit(1)).alias("_p")).agg(F.max("_p")).scalar()
+    sizes = scheduled.groupBy(key).agg(F.count(F.lit(1)).alias("_p"))
+    roster = sizes.agg(F.struct(F.sum("_p").alias("n"), F.max("_p").alias("largest"))).scalar()
+    n, largest = F.coalesce(roster.getField("n"), F.lit(0)), roster.getField("largest")
     v = valid_campaigns(campaigns)
     k, c = F.col("capacity"), F.col("copies")
     serial_people = F.when(F.col("drop_partial_day"), int_div(c * n, k) * k).otherwise(c * n)
