@@ -104,7 +104,7 @@ def slot_calendar(spark: SparkSession, root: str) -> DataFrame:
 def zip_by_position(spark: SparkSession, root: str) -> DataFrame:
     """The n-th distinct employee id paired with the n-th slot of a full-day calendar."""
     ids = tables.employees(spark, root).select("emp_id").distinct()
-    numbered = global_row_index(ids, ["emp_id"], out="row_idx")
+    numbered = global_row_index(ids, ["emp_id"], out="row_idx", unique_rows=True)
     calendar = build_calendar(ids, CAPACITY, START, full_days=True)
     return zip_rows(numbered, calendar, "row_idx").select("emp_id", "row_idx", "slot_day")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotplan.functions.text import fold_key
+from slotplan.functions.text import fold_key, row_hash63
 from slotplan.operators import ranking
 from slotplan.plans import reports, schedule
 from slotplan.sources import tables
@@ -71,7 +71,10 @@ def parallel_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 def lottery_serial_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Serial schedule with a seeded lottery deciding the order inside each city."""
-    sched = schedule.lottery_serial_schedule(tables.employees(spark, root), LOTTERY_SEED, "city", START, CAPACITY)
+    emp = tables.employees(spark, root)
+    # The draw depends on the whole row; the queue itself needs only the key and the draw.
+    drawn = emp.select("emp_id", "city", row_hash63(F.lit(LOTTERY_SEED), *emp.columns).alias("draw"))
+    sched = schedule.serial_schedule(drawn, "city", "draw", START, CAPACITY)
     return sched.select("emp_id", "city", "slot_day")
 
 

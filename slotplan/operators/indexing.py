@@ -124,13 +124,20 @@ def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
 
 
 def global_row_index(df: DataFrame, order_cols: Sequence[str], out: str = "row_idx",
-                     bucket_key: Column | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     bucket_key: Column | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+                     unique_rows: bool = False) -> DataFrame:
     """Number all rows 1..n without gaps in ``order_cols`` order.
 
     Identical rows are collapsed to one row with a count before numbering and expanded
-    afterwards, so a heavily repeated row costs one sort entry, not millions.
+    afterwards, so a heavily repeated row costs one sort entry, not millions. With
+    ``unique_rows`` the caller guarantees there are no identical rows and that step is
+    skipped.
     """
     cols = df.columns
+    if unique_rows:
+        numbered = running_offsets(df, [], [*order_cols, *[c for c in cols if c not in order_cols]],
+                                   out="_gri_o", bucket_key=bucket_key, rows_per_bucket=rows_per_bucket)
+        return numbered.select(*cols, (F.col("_gri_o") + 1).alias(out))
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_gri_m"))
     numbered = running_offsets(collapsed, [], [*order_cols, *[c for c in cols if c not in order_cols]],
                                weight="_gri_m", out="_gri_o", bucket_key=bucket_key,

@@ -88,7 +88,9 @@ def predict_no_show(planned: DataFrame, history: DataFrame) -> DataFrame:
 def no_show_forecast(employees: DataFrame, checkins: DataFrame, start: dt.date | str = "2021-08-25",
                      capacity: int = 100) -> DataFrame:
     """For every row of the serial schedule, the chance that the person does not come."""
-    planned = serial_schedule(employees, "city", "emp_id", start, capacity).select("emp_id", "city", "slot_day")
+    # Only (emp_id, city) decide a row's day, so the schedule is computed on that projection.
+    planned = serial_schedule(employees.select("emp_id", "city"), "city", "emp_id", start, capacity)
+    planned = planned.select("emp_id", "city", "slot_day")
     scored = predict_no_show(planned, attendance_history(checkins))
     return scored.select("emp_id", "city", "slot_day", "p_no_show", "visits", "missed_before")
 
