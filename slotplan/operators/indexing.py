@@ -50,14 +50,18 @@ def _as_long_key(key: Column, dtype: str) -> Column:
     return key.cast("long")
 
 
-def hot_groups(df: DataFrame, groups: Sequence[str], key: str, rows_per_bucket: int,
+def hot_groups(df: DataFrame, groups: Sequence[str], key: str, weight: str, rows_per_bucket: int,
                max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Groups estimated (from a seeded sample) to hold more than ``rows_per_bucket``
     rows, with equal-width bucket boundaries over the sampled range of ``key``:
-    (groups..., _ro_lo, _ro_width, _ro_nb)."""
+    (groups..., _ro_lo, _ro_width, _ro_nb).
+
+    The estimate sums ``weight``, which both measures collapsed rows correctly and keeps
+    the sampled branch reading the same columns as the main one, so Spark computes the
+    shared input once."""
     fraction = min(1.0, SAMPLED_ROWS_PER_BUCKET / float(rows_per_bucket))
     sample = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
-    est = F.count(F.lit(1)) / F.lit(fraction)
+    est = F.sum(weight) / F.lit(fraction)
     stats = sample.groupBy(*groups).agg(est.alias("_est"), F.min(key).alias("_ro_lo"), F.max(key).alias("_ro_hi"))
     nb = F.least(F.lit(max_buckets), F.ceil(F.col("_est") / F.lit(rows_per_bucket))).cast("long")
     stats = stats.withColumn("_ro_nb", nb).where(F.col("_ro_nb") > 1)
@@ -94,14 +98,13 @@ def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     df = df.withColumns({"_ro_k": bucket_key.cast("long"), "_ro_w": w})
 
-    hot = hot_groups(df, groups, "_ro_k", rows_per_bucket, max_buckets)
-    rows = df.join(F.broadcast(hot), groups, "left")
+    hot = F.broadcast(hot_groups(df, groups, "_ro_k", "_ro_w", rows_per_bucket, max_buckets))
     spread = int_div(F.coalesce(F.col("_ro_k"), F.col("_ro_lo")) - F.col("_ro_lo"), F.col("_ro_width"))
     bucket = F.when(F.col("_ro_lo").isNull(), F.lit(0).cast("long")).otherwise(
         F.least(F.col("_ro_nb") - 1, F.greatest(F.lit(0).cast("long"), spread)))
     # Shuffle on (group, bucket) explicitly: an input already partitioned by the group
     # alone would otherwise satisfy the window and keep a hot group in one task.
-    rows = rows.withColumn("_ro_b", bucket).repartition(*groups, "_ro_b")
+    rows = df.join(hot, groups, "left").withColumn("_ro_b", bucket).repartition(*groups, "_ro_b")
 
     in_bucket = Window.partitionBy(*groups, "_ro_b").orderBy(*order_cols)
     rows = rows.withColumns({
@@ -109,8 +112,10 @@ def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
         "_ro_bw": F.sum("_ro_w").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     })
 
-    # Bucket starts of hot groups: at most MAX_TOTAL_BUCKETS + 2 x MAX_HOT_GROUPS rows.
-    buckets = (rows.where(F.col("_ro_lo").isNotNull()).groupBy(*groups, "_ro_b").agg(F.max("_ro_bw").alias("_ro_bw")))
+    # Bucket starts of hot groups: at most MAX_TOTAL_BUCKETS + 2 x MAX_HOT_GROUPS rows. The
+    # inner join lets adaptive execution skip this branch when no group is hot.
+    buckets = (df.join(hot, groups, "inner").withColumn("_ro_b", bucket)
+               .groupBy(*groups, "_ro_b").agg(F.sum("_ro_w").alias("_ro_bw")))
     before = Window.partitionBy(*groups).orderBy("_ro_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
     starts = buckets.select(*groups, "_ro_b", F.coalesce(F.sum("_ro_bw").over(before), F.lit(0)).alias("_ro_bs"),
