@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotplan.functions.text import order_prefix_key, row_hash63
+from slotplan.functions.text import row_hash63
 from slotplan.operators.indexing import global_row_index
 
 
@@ -36,4 +36,4 @@ def preview_rows(df: DataFrame, order: Sequence, n: int = 20) -> DataFrame:
     return df.orderBy(*order).limit(int(n))
 
 
-__all__ = ["order_by_population", "order_prefix_key", "preview_rows", "shuffle_rows"]
+__all__ = ["order_by_population", "preview_rows", "shuffle_rows"]

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotplan.functions.dates import int_div, parse_day
-from slotplan.functions.text import fold_key
 from slotplan.operators.ranking import queue_groups
-from slotplan.plans.reports import REPORT_COLUMNS, serial_spans
+from slotplan.plans.reports import serial_spans
 from slotplan.functions.dates import date_span, span_label
 
 MODES = ("serial", "parallel")
@@ -94,5 +93,4 @@ def roster_groups(employees: DataFrame, key: str = "city") -> DataFrame:
     return queue_groups(employees.select(key), key, copies=1)
 
 
-__all__ = ["REPORT_COLUMNS", "campaign_report", "campaign_spans", "roster_groups",
-           "valid_campaigns", "validate_campaigns", "fold_key"]
+__all__ = ["campaign_report", "campaign_spans", "roster_groups", "valid_campaigns", "validate_campaigns"]

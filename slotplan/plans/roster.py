@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotplan.functions.text import bad_phone, bad_zip, fold_key, is_blank, trim_space
-from slotplan.sources.tables import CURRENT_ROSTER_COLUMNS, ROSTER_COLUMNS, ROSTER_TEXT_COLUMNS
+from slotplan.sources.tables import CURRENT_ROSTER_COLUMNS, ROSTER_TEXT_COLUMNS
 
 RULES = ("no_city", "bad_zip", "bad_phone")
 OPS = ("insert", "update", "delete")
@@ -124,6 +124,6 @@ def upsert(employees: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(employees, latest_changes(changes))
 
 
-__all__ = ["OPS", "ROSTER_COLUMNS", "RULES", "apply_changes", "approx_distinct_emails", "city_variants",
+__all__ = ["OPS", "RULES", "apply_changes", "approx_distinct_emails", "city_variants",
            "conflicts", "dedup", "ingest_audit", "latest_changes", "rule_violations", "shared_emails",
            "split_usable", "unknown_places", "upsert"]

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slotplan.session import ensure_checkpoint_dir
 from slotplan.sources.roster_table import _exists
@@ -54,4 +53,4 @@ def append_new(batch: DataFrame, path: str, key: str, partition_col: str) -> Non
     fresh.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
-__all__ = ["append_new", "replace_table", "upsert_by_key", "F"]
+__all__ = ["append_new", "replace_table", "upsert_by_key"]
