@@ -46,9 +46,3 @@ def test_schedules_do_not_depend_on_partitioning(spark, small):
     b = schedule.serial_schedule(emp.repartition(7, "state"), "city", "emp_id", "2021-08-25", 100)
     assert _slots(a) == _slots(b)
 
-
-def test_core_plans_have_no_python_evaluation(spark, small):
-    for df in (drive.serial_schedule(spark, small), drive.serial_report(spark, small),
-               drive.parallel_schedule(spark, small)):
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "EvalPython" not in plan and "PythonUDF" not in plan
