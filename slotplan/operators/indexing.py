@@ -50,6 +50,18 @@ def _as_long_key(key: Column, dtype: str) -> Column:
     return key.cast("long")
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` with NULL-safe equality (a NULL group is a group). Unlike ``==``,
+    it adds no inferred NOT NULL filter below the left side, so the left input stays
+    identical to other uses of it and Spark can reuse its exchange."""
+    renamed = right.select(*[F.col(k).alias(f"_rj_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_rj_{k}"))
+        cond = term if cond is None else cond & term
+    return left.join(F.broadcast(renamed), cond, how).drop(*[f"_rj_{k}" for k in keys])
+
+
 def hot_groups(df: DataFrame, groups: Sequence[str], key: str, weight: str, rows_per_bucket: int,
                max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Groups estimated (from a seeded sample) to hold more than ``rows_per_bucket``
@@ -98,13 +110,13 @@ def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     df = df.withColumns({"_ro_k": bucket_key.cast("long"), "_ro_w": w})
 
-    hot = F.broadcast(hot_groups(df, groups, "_ro_k", "_ro_w", rows_per_bucket, max_buckets))
+    hot = hot_groups(df, groups, "_ro_k", "_ro_w", rows_per_bucket, max_buckets)
     spread = int_div(F.coalesce(F.col("_ro_k"), F.col("_ro_lo")) - F.col("_ro_lo"), F.col("_ro_width"))
     bucket = F.when(F.col("_ro_lo").isNull(), F.lit(0).cast("long")).otherwise(
         F.least(F.col("_ro_nb") - 1, F.greatest(F.lit(0).cast("long"), spread)))
     # Shuffle on (group, bucket) explicitly: an input already partitioned by the group
     # alone would otherwise satisfy the window and keep a hot group in one task.
-    rows = df.join(hot, groups, "left").withColumn("_ro_b", bucket).repartition(*groups, "_ro_b")
+    rows = _join_null_safe(df, hot, groups, "left").withColumn("_ro_b", bucket).repartition(*groups, "_ro_b")
 
     in_bucket = Window.partitionBy(*groups, "_ro_b").orderBy(*order_cols)
     rows = rows.withColumns({
@@ -114,13 +126,13 @@ def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
 
     # Bucket starts of hot groups: at most MAX_TOTAL_BUCKETS + 2 x MAX_HOT_GROUPS rows. The
     # inner join lets adaptive execution skip this branch when no group is hot.
-    buckets = (df.join(hot, groups, "inner").withColumn("_ro_b", bucket)
+    buckets = (_join_null_safe(df, hot, groups, "inner").withColumn("_ro_b", bucket)
                .groupBy(*groups, "_ro_b").agg(F.sum("_ro_w").alias("_ro_bw")))
     before = Window.partitionBy(*groups).orderBy("_ro_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
     starts = buckets.select(*groups, "_ro_b", F.coalesce(F.sum("_ro_bw").over(before), F.lit(0)).alias("_ro_bs"),
                             F.sum("_ro_bw").over(whole).alias("_ro_gt"))
-    result = rows.join(F.broadcast(starts), [*groups, "_ro_b"], "left")
+    result = _join_null_safe(rows, starts, [*groups, "_ro_b"], "left")
     extra = {out: (F.coalesce(F.col("_ro_bs"), F.lit(0)) + F.col("_ro_in")).cast("long")}
     if total_out:
         extra[total_out] = F.coalesce(F.col("_ro_gt"), F.col("_ro_bw")).cast("long")
