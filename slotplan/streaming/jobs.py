@@ -58,8 +58,11 @@ def checkin_counts_stream(spark: SparkSession, source: str, result: str, checkpo
     counts = (vaccinated.groupBy("city", F.window("event_time", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("vaccinated"))
               .select("city", utc_day(F.col("w.start")).alias("day"), "vaccinated"))
+    # The result is partitioned by month: a batch of messages up to two weeks late
+    # rewrites at most a couple of partitions.
+    counts = counts.withColumn("month", F.trunc("day", "month"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, _: upsert_by_key(df, result, ["city", "day"], "day"))
+        lambda df, _: upsert_by_key(df, result, ["city", "day"], "month"))
     return _start(writer, checkpoint, available_now)
 
 
