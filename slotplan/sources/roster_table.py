@@ -45,12 +45,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class RosterTable:
     """A roster table at ``path`` that change feeds are merged into."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = int(buckets)
         self.rows_path = f"{self.path}/rows"
         self.applied_path = f"{self.path}/applied"
+        self.meta_path = f"{self.path}/meta"
+        stored = self._stored_buckets()
+        if stored is not None and buckets is not None and int(buckets) != stored:
+            raise ValueError(f"table at {self.path} has {stored} buckets, not {buckets}")
+        self.buckets = stored if stored is not None else int(buckets or DEFAULT_BUCKETS)
+
+    def _stored_buckets(self) -> int | None:
+        """The bucket count the table was created with (one value read from its metadata)."""
+        if not _exists(self.spark, f"{self.meta_path}/_SUCCESS"):
+            return None
+        return int(self.spark.read.parquet(self.meta_path).first()["buckets"])
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("emp_id"), F.lit(self.buckets)).cast("int")
@@ -63,6 +73,7 @@ class RosterTable:
         rows = roster.select(*CURRENT_ROSTER_COLUMNS).withColumn("_op", F.lit(None).cast("string"))
         (rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(self.rows_path))
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(self.meta_path)
         empty = self.spark.createDataFrame([], _APPLIED_SCHEMA)
         (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("bucket").parquet(self.applied_path))

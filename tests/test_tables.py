@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import helpers
@@ -23,6 +24,14 @@ def test_merge_is_idempotent_and_ignores_older_changes(spark, small, scratch):
     helpers.assert_same(table.current(), small, roster.ROSTER_UPSERT_SQL)
 
 
+def test_reopened_table_keeps_its_buckets(spark, small, scratch):
+    path = os.path.join(scratch, "roster")
+    RosterTable(spark, path, buckets=5).seed(tables.employees(spark, small))
+    assert RosterTable(spark, path).buckets == 5
+    with pytest.raises(ValueError):
+        RosterTable(spark, path, buckets=6)
+
+
 def test_campaign_run_restarts_without_rewriting(spark, small, scratch):
     emp, plan = tables.employees(spark, small), tables.campaigns(spark, small)
     out = os.path.join(scratch, "run")
