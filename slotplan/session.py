@@ -32,6 +32,9 @@ def build_session(master: str | None = None, app_name: str = "slotplan",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
+    if master and master.startswith("local"):
+        # Every block is local in local mode; waiting for a "better" slot only adds delay.
+        conf["spark.locality.wait"] = "0s"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
