@@ -54,7 +54,13 @@ class RosterTable:
         stored = self._stored_buckets()
         if stored is not None and buckets is not None and int(buckets) != stored:
             raise ValueError(f"table at {self.path} has {stored} buckets, not {buckets}")
-        self.buckets = stored if stored is not None else int(buckets or DEFAULT_BUCKETS)
+        if stored is not None:
+            self.buckets = stored
+        else:
+            # New tables get as many buckets as the session has shuffle partitions, which
+            # whoever runs the job sizes for the data; the count is stored with the table.
+            configured = int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
+            self.buckets = int(buckets or max(configured, 1))
 
     def _stored_buckets(self) -> int | None:
         """The bucket count the table was created with (one value read from its metadata)."""
