@@ -14,6 +14,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from slotplan.jobs import attendance, blocks, campaigns, checkins, drive, roster
 from slotplan.session import build_session
 
@@ -50,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master, f"slotplan-{args.job}")
     result = jobs[args.job](spark, args.tables)
     if args.out:
@@ -62,7 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:
         result.write.format("noop").mode("overwrite").save()
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 

@@ -84,14 +84,14 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the Parquet folder ``root``.
 
-    Columns are selected in their declared order so that callers see a stable schema;
-    column pruning and filters still reach the Parquet scan.
+    Known tables are read with their declared schema, in declared column order, so
+    callers always see the same types; column pruning and filters still reach the
+    Parquet scan.
     """
-    df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        df = df.select(*schema.fieldNames())
-    return df
+    if schema is None:
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
 def employees(spark: SparkSession, root: str) -> DataFrame:
