@@ -47,10 +47,15 @@ def population_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drive_plan(spark: SparkSession, root: str) -> DataFrame:
-    """Every roster row with its city's population and rank, in rank order."""
-    emp = tables.employees(spark, root)
-    dens = ranking.density(emp, "city")
-    return emp.join(dens, "city").select(*tables.ROSTER_COLUMNS, "population", "sequence").orderBy("sequence", "city")
+    """Every roster row with its city's population and rank, in rank order.
+
+    Rows are sorted by their serial queue position, which orders them by (sequence,
+    city) and is distinct for every row, so the range-partitioned sort can split even a
+    city holding a third of the roster over many tasks.
+    """
+    placed = schedule.serial_schedule(tables.employees(spark, root), "city", "emp_id", START, CAPACITY,
+                                      position_col="_pos")
+    return placed.orderBy("_pos").select(*tables.ROSTER_COLUMNS, "population", "sequence")
 
 
 def serial_schedule(spark: SparkSession, root: str) -> DataFrame:

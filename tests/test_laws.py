@@ -46,3 +46,10 @@ def test_schedules_do_not_depend_on_partitioning(spark, small):
     b = schedule.serial_schedule(emp.repartition(7, "state"), "city", "emp_id", "2021-08-25", 100)
     assert _slots(a) == _slots(b)
 
+
+
+def test_drive_plan_is_in_rank_order(spark, small):
+    rows = drive.drive_plan(spark, small).collect()
+    keys = [(r.sequence, r.city) for r in rows]
+    assert keys == sorted(keys)
+    assert len(rows) == tables.employees(spark, small).where("city IS NOT NULL").count()
