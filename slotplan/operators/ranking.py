@@ -94,9 +94,12 @@ def queue_groups_from_population(pop: DataFrame, keys: Sequence[str],
     tiers = population_tiers(pop, keys).select(
         "population", F.col("first_sequence").alias("sequence"), F.col("offset").alias("_qg_tier"), "total")
     groups = pop.join(tiers, "population")
-    sched = groups.where(_schedulable(keys))
+    scheduled = _schedulable(keys)
     extra = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    placed = running_offsets(sched, ["population"], keys, out="_qg_in", bucket_key=order_prefix_key(keys[0]), **extra)
-    placed = placed.select(*keys, (F.col("_qg_tier") + F.col("_qg_in") * F.col("population")).alias("offset"))
-    return (groups.join(placed, keys, "left")
-            .select(*keys, "population", "sequence", "offset", "total"))
+    placed = running_offsets(groups.where(scheduled), ["population"], keys, out="_qg_in",
+                             bucket_key=order_prefix_key(keys[0]), **extra)
+    placed = placed.select(*keys, "population", "sequence",
+                           (F.col("_qg_tier") + F.col("_qg_in") * F.col("population")).alias("offset"), "total")
+    unplaced = groups.where(~scheduled).select(*keys, "population", "sequence",
+                                               F.lit(None).cast("long").alias("offset"), "total")
+    return placed.unionByName(unplaced)
