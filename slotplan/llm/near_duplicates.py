@@ -164,12 +164,15 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     sizes = (open_sets.groupBy("node").agg(F.max(F.size("shingles")).alias("size")).join(alone, "node", "left")
              .select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("recurring"))
              .where(100 * F.col("recurring") >= PERCENT * F.col("size")))
-    members = written(open_keys.join(sizes, "node"), "members")
-    x, y = members.alias("x"), members.alias("y")
+    largest = (open_keys.groupBy("key", "component").count()
+               .groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    members = written(open_keys.join(sizes, "node").join(largest, "key"), "members")
+    # A pair of two components has a member outside the key's largest one.
+    x, y = members.where("component <> largest").alias("x"), members.alias("y")
     most = F.least("x.recurring", "y.recurring")
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                    & (100 * most >= PERCENT * (F.col("x.size") + F.col("y.size") - most)))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     links = confirmed(rest, sets).union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = connected_components(links.union(twins))
     return (signed.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
