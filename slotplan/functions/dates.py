@@ -12,8 +12,10 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slotplan.functions.text import trim_space
+
 # Day-first date text: one or two digits for day and month, four for the year.
-DAY_FIRST_PATTERN = r"^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s*$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DAY_FIRST_FORMAT = "d/M/yyyy"
 MICROS_PER_DAY = 86_400_000_000
 
@@ -41,11 +43,8 @@ def parse_day(text: Column | str) -> Column:
     and the pattern check rejects what the lenient parser would accept (5-digit years,
     ISO dates).
     """
-    t = _col(text)
-    return F.when(
-        t.rlike(DAY_FIRST_PATTERN),
-        F.try_to_date(F.regexp_replace(t, r"^\s+|\s+$", ""), DAY_FIRST_FORMAT),
-    )
+    t = trim_space(text)
+    return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(t, DAY_FIRST_FORMAT))
 
 
 def offset_day(day: Column | str, days: Column | str | int) -> Column:

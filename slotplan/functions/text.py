@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape rules of a roster export row, in the order they are reported.
-ZIP_PATTERN = r"^[0-9]{5}$"
-PHONE_PATTERN = r"^[0-9]{3}-[0-9]{3}-[0-9]{4}$"
+ZIP_PATTERN = r"^[0-9]{5}\z"
+PHONE_PATTERN = r"^[0-9]{3}-[0-9]{3}-[0-9]{4}\z"
 # Unicode white space at either end of a value (Java regex, Unicode classes on).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 

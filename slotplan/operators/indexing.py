@@ -64,7 +64,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def hot_groups(df: DataFrame, groups: Sequence[str], key: str, weight: str, rows_per_bucket: int,
                max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Groups estimated (from a seeded sample) to hold more than ``rows_per_bucket``
+    """Groups estimated (from a sample by content, alike whenever it is taken) to hold more than ``rows_per_bucket``
     rows, with equal-width bucket boundaries over the sampled range of ``key``:
     (groups..., _ro_lo, _ro_width, _ro_nb).
 
@@ -72,12 +72,12 @@ def hot_groups(df: DataFrame, groups: Sequence[str], key: str, weight: str, rows
     the sampled branch reading the same columns as the main one, so Spark computes the
     shared input once."""
     fraction = min(1.0, SAMPLED_ROWS_PER_BUCKET / float(rows_per_bucket))
-    sample = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
+    sample = df if fraction >= 1.0 else df.where(F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), *df.columns), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000)))
     est = F.sum(weight) / F.lit(fraction)
     stats = sample.groupBy(*groups).agg(est.alias("_est"), F.min(key).alias("_ro_lo"), F.max(key).alias("_ro_hi"))
     nb = F.least(F.lit(max_buckets), F.ceil(F.col("_est") / F.lit(rows_per_bucket))).cast("long")
     stats = stats.withColumn("_ro_nb", nb).where(F.col("_ro_nb") > 1)
-    stats = stats.orderBy(F.desc("_est")).limit(MAX_HOT_GROUPS)
+    stats = stats.orderBy(F.desc("_est"), *groups).limit(MAX_HOT_GROUPS)
     # Share MAX_TOTAL_BUCKETS among the hot groups (a window over at most MAX_HOT_GROUPS rows).
     total = F.sum("_ro_nb").over(Window.partitionBy())
     share = F.floor(F.col("_ro_nb") * F.lit(MAX_TOTAL_BUCKETS) / total).cast("long")

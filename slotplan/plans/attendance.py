@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotplan.functions.dates import as_date, check_capacity, day_of_position, utc_day
+from slotplan.functions.dates import as_date, check_capacity, day_of_position, int_div, utc_day
 from slotplan.operators.indexing import expand_counts, running_offsets
 from slotplan.plans.checkins import NO_SHOW, VACCINATED, distinct_messages
 from slotplan.plans.schedule import serial_schedule
@@ -21,7 +21,7 @@ from slotplan.session import ensure_checkpoint_dir
 def attendance_history(checkins: DataFrame) -> DataFrame:
     """Visits with a known outcome: emp_id, city, UTC weekday (1 = Sunday), missed (0/1),
     event_time and checkin_id."""
-    msgs = distinct_messages(checkins).where(F.col("status").isin(VACCINATED, NO_SHOW))
+    msgs = distinct_messages(checkins.where(F.col("status").isin(VACCINATED, NO_SHOW)))
     return msgs.select("emp_id", "city", F.dayofweek(utc_day("event_time")).alias("weekday"),
                        (F.col("status") == NO_SHOW).cast("int").alias("missed"), "event_time", "checkin_id")
 
@@ -113,9 +113,11 @@ def reschedule_no_shows(employees: DataFrame, checkins: DataFrame, start: dt.dat
 
     People are the distinct employees of the roster (city: the smallest of their
     non-NULL cities) in serial order. In round r the people who missed in round r-1
-    take the next free positions in their original order, so with N people and M_j
-    the set still missing in round j, person e's round-r position is
-    ``N + |M_1| + ... + |M_(r-1)| + (number of M_r ahead of e)``. That closed form is
+    take free positions in their original order, starting on the day after round r-1
+    ends, so nobody is given the day they have just missed. With N people and M_j the set
+    still missing in round j, person e's round-r position is ``[N] + [|M_1|] + ... +
+    [|M_(r-1)|] + (number of M_r ahead of e)``, where [n] is n filled up to whole days. That
+    closed form is
     evaluated for every (person, round) at once with distributed running offsets --
     no driver loop, no round count to cap. Output per person: planned_day, misses,
     attempts, final_day (NULL when the slots ran out) and status.
@@ -123,10 +125,14 @@ def reschedule_no_shows(employees: DataFrame, checkins: DataFrame, start: dt.dat
     check_capacity(capacity)
     start, last_day = as_date(start), as_date(last_day)
     slots = ((last_day - start).days + 1) * capacity
+
+    def whole_days(people: F.Column) -> F.Column:
+        return int_div(people + (capacity - 1), capacity) * capacity
+
     people = (employees.where(F.col("city").isNotNull()).groupBy("emp_id").agg(F.min("city").alias("city")))
     planned = serial_schedule(people, "city", "emp_id", start, capacity, position_col="pos")
     planned = planned.select("emp_id", "city", "slot_day", "pos")
-    total = people.agg(F.count(F.lit(1))).scalar()
+    total = people.agg(whole_days(F.count(F.lit(1)))).scalar()
     misses = misses_before_attending(checkins)
     person = planned.join(misses, "emp_id", "left").withColumn("misses", F.coalesce("misses", F.lit(0)).cast("long"))
     # Every round reads the placed people again: cut the lineage once, in the shared folder.
@@ -138,7 +144,7 @@ def reschedule_no_shows(employees: DataFrame, checkins: DataFrame, start: dt.dat
     ranked = running_offsets(rounds, ["round"], ["pos"], out="ahead")
     sizes = rounds.groupBy("round").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("round", (F.coalesce(F.sum("_size").over(earlier), F.lit(0))).alias("_base"))
+    bases = sizes.select("round", (F.coalesce(F.sum(whole_days(F.col("_size"))).over(earlier), F.lit(0))).alias("_base"))
     placed = ranked.join(bases, "round").withColumn("_p", F.lit(total) + F.col("_base") + F.col("ahead"))
     final = placed.groupBy("emp_id").agg(F.max("_p").alias("_final"))
 

@@ -85,7 +85,7 @@ def date_spans(checkins: DataFrame) -> DataFrame:
 
 def site_daily_load(checkins: DataFrame) -> DataFrame:
     """Vaccinations and distinct vaccinated employees per (site, UTC day)."""
-    vac = distinct_messages(checkins).where(F.col("status") == VACCINATED)
+    vac = distinct_messages(checkins.where(F.col("status") == VACCINATED))
     vac = vac.select("site_code", utc_day("event_time").alias("day"), "emp_id")
     return vac.groupBy("site_code", "day").agg(F.count(F.lit(1)).alias("vaccinated"),
                                                F.countDistinct("emp_id").alias("employees"))
@@ -93,7 +93,7 @@ def site_daily_load(checkins: DataFrame) -> DataFrame:
 
 def rank_cities_by_vaccinations(checkins: DataFrame) -> DataFrame:
     """Cities ranked by vaccinated messages, largest first; ties share a rank."""
-    vac = distinct_messages(checkins).where(F.col("status") == VACCINATED)
+    vac = distinct_messages(checkins.where(F.col("status") == VACCINATED))
     counts = vac.groupBy("city").agg(F.count(F.lit(1)).alias("vaccinated"))
     return rank_desc(counts, "vaccinated", "rank").select("city", "vaccinated", "rank")
 
@@ -102,11 +102,10 @@ def over_capacity_days(checkins: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Days on which a city vaccinated more people for a parallel campaign than its capacity."""
     parallel = campaigns.where((fold_key("mode") == "parallel") & (F.col("daily_capacity") >= 1))
     parallel = parallel.select("campaign_id", "daily_capacity")
-    vac = distinct_messages(checkins).where(F.col("status") == VACCINATED)
+    vac = distinct_messages(checkins.where(F.col("status") == VACCINATED))
     per_day = (vac.groupBy("campaign_id", "city", utc_day("event_time").alias("day"))
                .agg(F.count(F.lit(1)).alias("vaccinated")))
-    # The campaign table holds planner entries, a few rows at most: a safe broadcast.
-    joined = per_day.join(F.broadcast(parallel), "campaign_id")
+    joined = per_day.join(parallel, "campaign_id")
     return (joined.where(F.col("vaccinated") > F.col("daily_capacity"))
             .withColumn("excess", F.col("vaccinated") - F.col("daily_capacity"))
             .select("campaign_id", "city", "day", "vaccinated", "daily_capacity", "excess"))

@@ -71,6 +71,7 @@ def _brute_force(people, outcomes, start, capacity, slots):
         missed = [e for e in sorted(active, key=final.get) if attempt[e] < need[e] and final[e] < slots]
         if not missed:
             break
+        nxt = -(-nxt // capacity) * capacity  # a round starts on a new day
         for e in missed:
             attempt[e] += 1
             final[e] = nxt
@@ -99,3 +100,12 @@ def test_rescheduling_equals_round_by_round_simulation(spark):
             outcomes[e].append(s)
     people = [(e, c, p) for p, (e, c) in enumerate([(1, "A"), (2, "A"), (3, "A"), (4, "A"), (5, "B"), (6, "B"), (7, "B")])]
     assert got == _brute_force(people, outcomes, start, capacity, 4 * capacity)
+
+
+def test_a_missed_day_is_followed_by_a_later_one(spark):
+    # Made-up roster: one of five people misses twice, and every day has free places.
+    emp = spark.createDataFrame([(i, "A") for i in range(5)], "emp_id bigint, city string")
+    missed = [(i, 3, 1, "A", "QQ", "S", "no_show", None, dt.datetime(2021, 9, i, 10), dt.datetime(2021, 9, i, 11)) for i in (1, 2)]
+    checks = spark.createDataFrame(missed, tables.CHECKINS_SCHEMA)
+    rows = {r.emp_id: r.final_day for r in attendance.reschedule_no_shows(emp, checks).collect()}
+    assert rows == {**dict.fromkeys(range(5), dt.date(2021, 8, 25)), 3: dt.date(2021, 8, 27)}

@@ -8,6 +8,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from slotplan.functions.dates import parse_day
+from slotplan.functions.text import PHONE_PATTERN, ZIP_PATTERN
 from slotplan.operators.replicate import append_copies, replicate_rows
 from slotplan.plans import reports, schedule
 
@@ -126,3 +128,12 @@ def test_copies_interleave_by_copy_within_employee(spark):
     got = sorted((r.emp_id, r.copy_id, r.slot_day) for r in sched.collect())
     assert got == [(1, 0, D(2021, 8, 25)), (1, 1, D(2021, 8, 25)), (1, 2, D(2021, 8, 26)),
                    (2, 0, D(2021, 8, 26)), (2, 1, D(2021, 8, 27)), (2, 2, D(2021, 8, 27))]
+
+
+def test_text_rules_look_at_the_whole_value(spark):
+    # Made-up values: each second one has a line break at its end.
+    frame = spark.createDataFrame([("12345", "123-456-7890"), ("12345\n", "123-456-7890\n")], "zip string, phone string")
+    valid = frame.select(F.col("zip").rlike(ZIP_PATTERN), F.col("phone").rlike(PHONE_PATTERN)).collect()
+    assert [tuple(row) for row in valid] == [(True, True), (False, False)]
+    days = spark.createDataFrame([(" 25/08/2021\t\n",), ("25/08/2021 x",)], "day string").select(parse_day("day")).collect()
+    assert [row[0] for row in days] == [dt.date(2021, 8, 25), None]
