@@ -24,6 +24,7 @@ BANDS = 20
 MINIMA = 4
 PERCENT = 80
 SHINGLES_AT_ONCE = 2048
+SKETCH = 16  # 64-bit numbers in a bitmap
 MULTIPLIERS, MASKS = np.random.default_rng(20).integers(0, 1 << 63, (2, 2 * BANDS * MINIMA, 1), np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,6 +67,13 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     return bands
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap with the bits that the shingles' highest 10 bits name."""
+    bits = np.zeros(64 * SKETCH, bool)
+    bits[(shingles >> np.uint64(54)).astype(int)] = True
+    return np.packbits(bits, bitorder="little").view("<u8")
+
+
 def lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, arrays)])
     flat = np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)
@@ -89,15 +97,16 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``node`` and its whole shingle set, for the documents in ``nodes``."""
+    """``node``, its whole shingle set and the set's bitmap, for the documents in ``nodes``."""
     def task(batches):
         hashes = WordHashes()
         for batch in in_slices(batches, "text"):
             sets = [shingle_set(text, width, hashes) for text in text_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), lists(sets)], names=["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), lists(sets), lists([sketch(x) for x in sets])],
+                                             names=["node", "shingles", "sketch"])
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node", "left_semi")
-    return chosen.mapInArrow(task, "node long, shingles array<long>")
+    return chosen.mapInArrow(task, "node long, shingles array<long>, sketch array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -119,9 +128,9 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     are linked to nothing and kept. Other columns are ignored.
 
     Equal sets are merged first. Within a table key, each document is compared with the
-    smallest and the largest id, not with all others. Only where a key still joins separate
-    components are further pairs compared, and among those only pairs whose shingles found
-    in no other candidate leave room for a link.
+    smallest and the largest id, not with all others. Where a key still joins separate
+    components, small bitmaps of the sets show for further pairs how many shingles one has
+    alone at least, and only pairs with room for a link are compared in full.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
@@ -152,26 +161,21 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
              .select(F.col("node").alias("a"), F.col("doc_id").alias("b")).where("a <> b"))
     found = written(connected_components(confirmed(stars, sets)), "found")
 
-    # Keys that still hold several components, and how many shingles of each document recur.
+    # Keys that still hold several components.
     component = F.coalesce("component", "node").alias("component")
     labelled = tables.select("key", "node").join(found, "node", "left").select("key", "node", component)
     apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_keys = written(labelled.join(apart.select("key"), "key").distinct(), "open")
-    open_sets = sets.join(open_keys.select("node").distinct(), "node", "left_semi")
-    alone = (open_sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-             .agg(F.min("node").alias("node"), F.count("*").alias("count")).where("count = 1")
-             .groupBy("node").agg(F.count("*").alias("alone")))
-    sizes = (open_sets.groupBy("node").agg(F.max(F.size("shingles")).alias("size")).join(alone, "node", "left")
-             .select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("recurring"))
-             .where(100 * F.col("recurring") >= PERCENT * F.col("size")))
+    shapes = sets.select("node", F.size("shingles").alias("size"), *(F.get("sketch", F.lit(i)).alias(f"bits{i}") for i in range(SKETCH)))
+    open_keys = labelled.join(apart.select("key"), "key").distinct()
     largest = (open_keys.groupBy("key", "component").count()
                .groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    members = written(open_keys.join(sizes, "node").join(largest, "key"), "members")
-    # A pair of two components has a member outside the key's largest one.
+    members = written(open_keys.join(shapes, "node").join(largest, "key"), "members")
+    # A pair of two components has a member outside the key's largest one. With g shingles in
+    # x only and h in y only, |x| - g are common and |x| + h are in either.
     x, y = members.where("component <> largest").alias("x"), members.alias("y")
-    most = F.least("x.recurring", "y.recurring")
+    only = lambda one, other: sum(F.bit_count(F.col(f"{one}.bits{i}").bitwiseAND(F.bitwise_not(f"{other}.bits{i}"))) for i in range(SKETCH))
     rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                   & (100 * most >= PERCENT * (F.col("x.size") + F.col("y.size") - most)))
+                   & (100 * only("x", "y") + PERCENT * only("y", "x") <= (100 - PERCENT) * F.col("x.size")))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     links = confirmed(rest, sets).union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = connected_components(links.union(twins))
