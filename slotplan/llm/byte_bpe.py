@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -19,69 +19,83 @@ from slotplan.llm.encoding import WordEncoder, tokenizer_file
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_BITS = 8
 GROUP_MASK = (1 << GROUP_BITS) - 1
+LETTERS_AT_ONCE = 50_000
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: its parts are merged in order of rank, then from left to right.
+def merge(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+    """The ids of each piece: its parts are merged in order of rank, then from left to right.
 
-    The queue is a bucket of positions for each rank in use and a bitmap in two levels: one
-    number marks the groups of 256 ranks that have buckets, another one for each group marks
-    its ranks. The next rank is the first bit set in both, however long the piece. Parts are
-    a linked list over positions, and an entry whose pair has changed since is skipped.
+    All pieces share one queue, as no pair spans two of them. The queue is a bucket of
+    positions for each rank in use and a bitmap in two levels: one number marks the groups of
+    256 ranks that have buckets, another one for each group marks its ranks. The next rank is
+    the first bit set in both, however long the pieces. Parts are a linked list over positions,
+    and an entry whose pair has changed since is skipped.
     """
-    if (whole := ranks.get(piece)) is not None:
-        return [whole]
-    n = len(piece)
+    text = b"".join(pieces)
+    n = len(text)
+    first = bytearray(n + 1)  # where a piece starts
+    for start in accumulate(map(len, pieces), initial=0):
+        first[start] = 1
     rank_of = ranks.get
-    after, before = list(range(1, n + 2)), list(range(-1, n + 1))
-    pair = [rank_of(piece[i:i + 2]) for i in range(n - 1)]
-    pair.append(None)
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    pair = [None if first[i + 1] else rank_of(text[i:i + 2]) for i in range(n)]
     buckets: dict[int, list[int]] = {}
-    marks: dict[int, int] = {}
-    groups = 0
     for start, rank in enumerate(pair):
         if rank is not None:
             if rank in buckets:
                 buckets[rank].append(start)
             else:
                 buckets[rank] = [start]
-                group = rank >> GROUP_BITS
-                marks[group] = marks.get(group, 0) | 1 << (rank & GROUP_MASK)
-                groups |= 1 << group
+    marks: dict[int, int] = {}
+    for rank in buckets:
+        marks[rank >> GROUP_BITS] = marks.get(rank >> GROUP_BITS, 0) | 1 << (rank & GROUP_MASK)
+    groups = sum(1 << group for group in marks)
     while groups:
         group = (groups & -groups).bit_length() - 1
-        own = marks[group]
-        lowest = own & -own
+        lowest = marks[group] & -marks[group]
         current = (group << GROUP_BITS) + lowest.bit_length() - 1
         bucket = buckets[current]
-        start = heappop(bucket)
+        bucket.sort(reverse=True)
+        least = current
+        while bucket and least == current:  # a new pair of lower rank goes before the rest
+            start = bucket.pop()
+            if pair[start] != current:
+                continue
+            middle = after[start]
+            end = after[start] = after[middle]
+            pair[middle] = None
+            left = before[start]
+            if first[end]:
+                pair[start] = rank = None
+            else:
+                before[end] = start
+                rank = pair[start] = rank_of(text[start:after[end]])
+            if first[start]:
+                rank_left = None
+            else:
+                rank_left = pair[left] = rank_of(text[left:end])
+            for at, rank in ((start, rank), (left, rank_left)):
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    buckets[rank].append(at)
+                else:
+                    buckets[rank] = [at]
+                    marks[rank >> GROUP_BITS] = marks.get(rank >> GROUP_BITS, 0) | 1 << (rank & GROUP_MASK)
+                    groups |= 1 << (rank >> GROUP_BITS)
+                if rank < least:
+                    least = rank
         if not bucket:
             del buckets[current]
-            marks[group] = own ^ lowest
-            if own == lowest:
+            marks[group] ^= lowest
+            if not marks[group]:
                 groups ^= 1 << group
-        if pair[start] != current:
-            continue
-        middle = after[start]
-        end = after[start] = after[middle]
-        before[end] = start
-        pair[middle] = pair[start] = None
-        for left, right in ((start, after[end] if end < n else 0), (before[start], end)):
-            if left < 0 or not right:
-                continue
-            rank = pair[left] = rank_of(piece[left:right])
-            if rank is None:
-                continue
-            if rank in buckets:
-                heappush(buckets[rank], left)
-            else:
-                buckets[rank] = [left]
-                group = rank >> GROUP_BITS
-                marks[group] = marks.get(group, 0) | 1 << (rank & GROUP_MASK)
-                groups |= 1 << group
-    ids, start = [], 0
+    ids: list[list[int]] = []
+    start = 0
     while start < n:
-        ids.append(ranks[piece[start:after[start]]])
+        if first[start]:
+            ids.append([])
+        ids[-1].append(ranks[text[start:after[start]]])
         start = after[start]
     return ids
 
@@ -100,8 +114,26 @@ class ByteEncoder(WordEncoder):
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         split = [self.split(part) for part in parts]
-        ids = {piece: merge(piece.encode(), self.ranks) for piece in set().union(*split)}
-        return [np.array([i for piece in pieces for i in ids[piece]], "<u4").tobytes() for pieces in split]
+        ids: dict[str, bytes] = {}
+        waiting: list[str] = []
+        size = 0
+
+        def merge_waiting():
+            for piece, own in zip(waiting, merge([x.encode() for x in waiting], self.ranks), strict=True):
+                ids[piece] = np.array(own, "<u4").tobytes()
+            waiting.clear()
+
+        for piece in set().union(*split):
+            if (whole := self.ranks.get(piece.encode())) is not None:
+                ids[piece] = whole.to_bytes(4, "little")
+                continue
+            waiting.append(piece)
+            size += len(piece)
+            if size >= LETTERS_AT_ONCE:
+                merge_waiting()
+                size = 0
+        merge_waiting()
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -144,6 +144,25 @@ def test_byte_ids_match_the_library(docs):
         assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_merging_follows_ranks_in_any_vocabulary():
+    """Also where a merged pair has a lower rank than the pair it came from."""
+    def plain(piece, ranks):
+        parts = [piece[i:i + 1] for i in range(len(piece))]
+        while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ranks]:
+            at = min(found)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return [ranks[part] for part in parts]
+
+    own = random.Random(3)
+    letters = lambda least, most: bytes(own.choices(b"abc", k=own.randint(least, most)))
+    for _ in range(300):
+        tokens = sorted({b"a", b"b", b"c", *(letters(2, 5) for _ in range(14))})
+        ranks = dict(zip(own.sample(tokens, len(tokens)), range(0, 9999, 37)))
+        pieces = [letters(1, 15) for _ in range(5)]
+        assert byte_bpe.merge(pieces, ranks) == [plain(piece, ranks) for piece in pieces]
+    assert byte_bpe.merge([], {}) == []
+
+
 def test_fingerprints(docs, empty):
     chosen = fingerprints.lexicon(docs)
     rows = fingerprints.with_fingerprint(docs, "text", "own", chosen).select("doc_id", "own").collect()
