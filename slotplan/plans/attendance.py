@@ -19,10 +19,11 @@ from slotplan.session import ensure_checkpoint_dir
 
 
 def attendance_history(checkins: DataFrame) -> DataFrame:
-    """Visits with a known outcome: emp_id, city, UTC weekday (1 = Sunday), missed (0/1),
-    event_time and checkin_id."""
+    """Visits with a known outcome: emp_id, city, UTC day and weekday (1 = Sunday), missed
+    (0/1), event_time and checkin_id."""
     msgs = distinct_messages(checkins.where(F.col("status").isin(VACCINATED, NO_SHOW)))
-    return msgs.select("emp_id", "city", F.dayofweek(utc_day("event_time")).alias("weekday"),
+    return msgs.select("emp_id", "city", utc_day("event_time").alias("day"),
+                       F.dayofweek(utc_day("event_time")).alias("weekday"),
                        (F.col("status") == NO_SHOW).cast("int").alias("missed"), "event_time", "checkin_id")
 
 
@@ -44,10 +45,14 @@ def prior_strength(groups: DataFrame, missed: str, visits: str, overall) -> F.Co
     pq = overall * (F.lit(1.0) - overall)
     stats = groups.agg((F.sum(F.col(visits) * (rate - overall) * (rate - overall)) / pq).alias("_x"),
                        F.sum(visits).alias("_n"), F.count(F.lit(1)).alias("_g"))
-    real = F.col("_x") > F.col("_g") + 3 * F.sqrt(2 * F.col("_g"))
-    spread = pq * (F.col("_x") - F.col("_g")) / F.col("_n")
-    strength = F.when(real & (spread > 0), pq / spread - 1).otherwise(F.lit(NO_SPREAD_STRENGTH))
-    return stats.select(F.greatest(strength, F.lit(0.0))).scalar()
+    return stats.select(strength_of(F.col("_x"), F.col("_g"), F.col("_n"), pq)).scalar()
+
+
+def strength_of(x: F.Column, groups: F.Column, visits: F.Column, pq) -> F.Column:
+    """The weight that :func:`prior_strength` describes, from its statistics."""
+    real = x > groups + 3 * F.sqrt(2 * groups)
+    spread = pq * (x - groups) / visits
+    return F.greatest(F.when(real & (spread > 0), pq / spread - 1).otherwise(F.lit(NO_SPREAD_STRENGTH)), F.lit(0.0))
 
 
 def fit_no_show_model(history: DataFrame) -> tuple[DataFrame, DataFrame, F.Column, F.Column]:
@@ -68,7 +73,7 @@ def fit_no_show_model(history: DataFrame) -> tuple[DataFrame, DataFrame, F.Colum
 
 
 def predict_no_show(planned: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``p_no_show`` to planned visits (emp_id, city, slot_day).
+    """Add ``p_no_show`` to planned visits (emp_id, city, slot_day) that all lie after ``history``.
 
     The estimate starts from the rate of the city on that weekday (the overall rate
     where the place has no history) and moves toward the person's own record as far as
@@ -85,13 +90,61 @@ def predict_no_show(planned: DataFrame, history: DataFrame) -> DataFrame:
         .withColumn("missed_before", m.cast("long")).drop("weekday", "place_rate")
 
 
+def counts_before(history: DataFrame, planned: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What was known before each day: ``m`` missed of ``n`` visits per group, and over all groups
+    the totals ``all_m`` and ``all_n``, the number of ``groups`` and ``squares``, the sum of m * m / n.
+
+    Visits are counted by group and day first, so a window holds no more rows than there are days.
+    """
+    before = lambda window: window.orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = lambda column, window: F.coalesce(F.sum(column).over(before(window)), F.lit(0))
+    visits = history.select(*keys, "day", F.col("missed").cast("long").alias("_m"), F.lit(1).cast("long").alias("_n"))
+    points = planned.select(*keys, "day", F.lit(0).cast("long").alias("_m"), F.lit(0).cast("long").alias("_n"))
+    daily = visits.union(points).dropna(subset=keys).groupBy(*keys, "day").agg(F.sum("_m").alias("_m"), F.sum("_n").alias("_n"))
+    groups = daily.withColumns({"m": earlier("_m", Window.partitionBy(*keys)), "n": earlier("_n", Window.partitionBy(*keys))})
+    square = lambda m, n: m * m / F.greatest(n, F.lit(1))
+    m, n = F.col("m"), F.col("n")
+    days = groups.groupBy("day").agg(
+        F.sum("_m").alias("_m"), F.sum("_n").alias("_n"), F.sum(((n == 0) & (F.col("_n") > 0)).cast("long")).alias("_new"),
+        F.sum(square(m + F.col("_m"), n + F.col("_n")) - square(m, n)).alias("_more"))
+    names = {"all_m": "_m", "all_n": "_n", "groups": "_new", "squares": "_more"}
+    return groups.select(*keys, "day", "m", "n"), days.select(
+        "day", *(earlier(column, Window.partitionBy()).alias(name) for name, column in names.items()))
+
+
+def forecast_from_earlier_visits(planned: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``p_no_show``, ``visits`` and ``missed_before`` to planned visits (emp_id, city, slot_day).
+
+    Rates are drawn together as in :func:`predict_no_show`, but for each planned day only visits
+    on earlier days count, in the rates as well as in their weights. The overall rate starts at
+    one half, as if one of two visits had been missed.
+    """
+    out = planned.withColumns({"day": F.col("slot_day"), "weekday": F.dayofweek("slot_day")})
+    rate = None
+    for keys in (["city", "weekday"], ["emp_id"]):
+        groups, days = counts_before(history, out, keys)
+        out = out.join(groups, [*keys, "day"], "left").join(days, "day", "left")
+        m, n, all_m, all_n, count = (F.coalesce(x, F.lit(0)) for x in ("m", "n", "all_m", "all_n", "groups"))
+        overall = (all_m + 1) / (all_n + 2)
+        pq = overall * (1 - overall)
+        x = (F.coalesce("squares", F.lit(0.0)) - 2 * overall * all_m + overall * overall * all_n) / pq
+        strength = F.greatest(strength_of(x, count, F.greatest(all_n, F.lit(1)), pq), F.lit(1e-6))
+        rate = (m + strength * (overall if rate is None else F.col("p_no_show"))) / (n + strength)
+        out = out.withColumns({"p_no_show": rate, "visits": n, "missed_before": m}).drop(
+            "m", "n", "all_m", "all_n", "groups", "squares")
+    return out.drop("day", "weekday")
+
+
 def no_show_forecast(employees: DataFrame, checkins: DataFrame, start: dt.date | str = "2021-08-25",
                      capacity: int = 100) -> DataFrame:
-    """For every row of the serial schedule, the chance that the person does not come."""
+    """For every row of the serial schedule, the chance that the person does not come,
+    judged by visits before the planned day."""
     # Only (emp_id, city) decide a row's day, so the schedule is computed on that projection.
     planned = serial_schedule(employees.select("emp_id", "city"), "city", "emp_id", start, capacity)
-    planned = planned.select("emp_id", "city", "slot_day")
-    scored = predict_no_show(planned, attendance_history(checkins))
+    # The schedule is read several times below: compute it once, in the shared folder.
+    ensure_checkpoint_dir(employees.sparkSession)
+    planned = planned.select("emp_id", "city", "slot_day").checkpoint()
+    scored = forecast_from_earlier_visits(planned, attendance_history(checkins))
     return scored.select("emp_id", "city", "slot_day", "p_no_show", "visits", "missed_before")
 
 

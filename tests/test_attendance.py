@@ -54,6 +54,32 @@ def test_forecast_covers_every_scheduled_row(spark, small):
     assert out.where(F.col("p_no_show").isNull()).count() == 0
 
 
+def test_forecast_uses_earlier_visits_only(spark):
+    # Made-up visits: city A misses half of them, city B none; all weekdays alike.
+    start = dt.date(2021, 8, 2)
+    visits = [(i % 90, "A" if i % 2 else "B", start + dt.timedelta(i % 28), int(i % 4 == 1)) for i in range(1200)]
+    planned = spark.createDataFrame([(e, city, start + dt.timedelta(d)) for e, city, d in
+                                     ((1, "A", 20), (2, "B", 20), (1, "A", 0), (500, "C", 27), (None, "A", 20))],
+                                    "emp_id bigint, city string, slot_day date")
+
+    def forecast(rows):
+        history = spark.createDataFrame(rows, "emp_id bigint, city string, day date, missed int")
+        history = history.withColumn("weekday", F.dayofweek("day"))
+        return {(r.emp_id, r.city, r.slot_day): (r.p_no_show, r.visits, r.missed_before)
+                for r in attendance.forecast_from_earlier_visits(planned, history).collect()}
+
+    got = forecast(visits)
+    assert len(got) == 5 and all(0 <= p <= 1 for p, _, _ in got.values())
+    assert got[1, "A", start][1:] == (0, 0) and got[1, "A", start][0] == 0.5
+    for (emp, _, day), (_, n, missed) in got.items():
+        own = [v[3] for v in visits if v[0] == emp and v[2] < day]
+        assert (n, missed) == (len(own), sum(own))
+    day = start + dt.timedelta(20)
+    changed = forecast([(*v[:3], 1 - v[3]) if v[2] >= day else v for v in visits])
+    assert all(changed[key] == got[key] for key in got if key[2] <= day)
+    assert got[1, "A", day][0] > got[2, "B", day][0]
+
+
 def _brute_force(people, outcomes, start, capacity, slots):
     need = {}
     for e, *_ in people:
