@@ -260,3 +260,31 @@ def test_licenses_match_a_plain_search(spark, docs):
     assert licenses.find_notices(docs, licenses.NOTICES).count() == 0
 
 
+def test_licenses_of_nearly_equal_wording_are_told_apart(spark):
+    conditions = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+    gnu = """This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as
+        published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    texts = [
+        (["CC-BY-4.0"], commons.format("Attribution")),
+        (["CC-BY-SA-4.0"], commons.format("Attribution-ShareAlike")),
+        (["CC-BY-NC-ND-4.0"], commons.format("Attribution-NonCommercial-NoDerivatives")),
+        (["CC-BY-4.0", "CC-BY-SA-4.0"], commons.format("Attribution") + commons.format("Attribution-ShareAlike")),
+        (["CC-BY-NC-SA-4.0"], "Licensed under CC BY-NC-SA 4.0."),
+        (["GPL-2.0"], "This work is licensed under the GNU General Public License, version 2. It needs Python, version 3."),
+        (["GPL"], "This work is licensed under the GNU General Public License."),
+        (["GPL-2.0"], gnu.format("program", "General", 2)),
+        (["GPL-3.0"], gnu.format("program", "General", 3)),
+        (["LGPL-2.1"], gnu.format("library", "Lesser General", 2.1)),
+        (["AGPL-3.0"], gnu.format("program", "Affero General", 3)),
+        (["BSD-2-Clause"], f"{conditions} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"),
+        (["BSD-3-Clause"], f"""{conditions} 3. Neither the name of the copyright holder nor the names of its contributors may be used
+            to endorse or promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED"""),
+        (["BSD"], conditions[:190]),
+    ]
+    rows = [(i, f"{words(i, 30)} {text} {words(i, 30)}") for i, (_, text) in enumerate(texts)]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licenses.NOTICES).collect()
+    assert [sorted(row.license for row in found if row.doc_id == i) for i in range(len(texts))] == [names for names, _ in texts]
