@@ -37,8 +37,12 @@ class Neighbours:
     weights can't reach the ``NEIGHBOURS`` best so far. What remains is scored exactly.
     """
 
-    def __init__(self, terms: list[str], idf: list[float], vectors: list[tuple[int, int, dict[int, int], int]]):
-        """``vectors``: for each example its id, its label, the counts of terms, and of other words."""
+    def __init__(self, terms: list[str], idf: list[float], vectors: list[tuple[int, int, dict[int, int], int]],
+                 prior: float = 0.0):
+        """``vectors``: for each example its id, its label, the counts of terms, and of other words.
+
+        ``prior`` is added to the calibrated log odds, for examples that don't have the labels' true mix.
+        """
         self.number = {term: i for i, term in enumerate(terms)}
         self.idf = np.array([*idf, 1.0])
         self.of_word: dict[str, tuple[int, ...]] = {}
@@ -57,6 +61,7 @@ class Neighbours:
                 self.most[dimension, block] = max(self.most[dimension, block], weight)
         self.postings = {key: tuple(np.array(x) for x in zip(*own, strict=True)) for key, own in postings.items()}
         self.slope, self.shift = self._calibrate()
+        self.shift += prior
 
     def weights(self, counts: dict[int, int], others: int) -> tuple[np.ndarray, np.ndarray]:
         dimensions = np.array([*sorted(counts), len(self.idf) - 1])
@@ -138,12 +143,19 @@ def labelled_texts(docs: DataFrame, marks: DataFrame, most: int) -> DataFrame:
             .select("marked_id", "label", F.coalesce("text", F.lit("")).alias("text")))
 
 
+def prior_shift(docs: DataFrame, marks: DataFrame, sampled: dict[int, int]) -> float:
+    """The log odds of label 1 among all labelled documents, less those among the sampled ones."""
+    marks = marks.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("label"))
+    whole = dict(docs.select("doc_id").join(marks, "doc_id").groupBy("label").count().collect())
+    return math.log(whole[1] / whole[0]) - math.log(sampled[1] / sampled[0])
+
+
 def learn_toxicity(docs: DataFrame, marks: DataFrame, most_examples: int = 3000, n_terms: int = 256,
                    least_examples: int = 5) -> tuple:
     """Choose terms and examples from labelled documents; returns what :class:`Neighbours` takes.
 
     ``marks`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``most_examples`` documents of
-    each label are used. The terms are the ``n_terms`` words and beginnings of words, found
+    each label are used, and scores are corrected to the mix of all labels. The terms are the ``n_terms`` words and beginnings of words, found
     in ``least_examples`` examples or more, that differ most between the labels by the
     log-likelihood ratio. Spark counts them; only the terms and the examples' counts of them
     reach the driver. Without labels there are no examples, and every score is 0.
@@ -152,6 +164,7 @@ def learn_toxicity(docs: DataFrame, marks: DataFrame, most_examples: int = 3000,
     texts = labelled_texts(docs, marks, most_examples).checkpoint()
     sizes = dict(texts.groupBy("label").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    prior = prior_shift(docs, marks, sizes) if toxic and clean else 0.0
 
     def terms(batches):
         for batch in in_slices(batches, "text"):
@@ -181,13 +194,13 @@ def learn_toxicity(docs: DataFrame, marks: DataFrame, most_examples: int = 3000,
                 names=["doc_id", "label", "counts", "others"])
 
     examples = texts.mapInArrow(count, "doc_id long, label int, counts map<int, int>, others int").collect()
-    return tuple(names), tuple(idf), tuple((x.doc_id, x.label, tuple(sorted(x.counts.items())), x.others) for x in examples)
+    return tuple(names), tuple(idf), tuple((x.doc_id, x.label, tuple(sorted(x.counts.items())), x.others) for x in examples), prior
 
 
 @lru_cache(maxsize=2)
-def index_of(terms: Iterable[str], idf: Iterable[float], examples: Iterable[tuple]) -> Neighbours:
+def index_of(terms: Iterable[str], idf: Iterable[float], examples: Iterable[tuple], prior: float) -> Neighbours:
     """One index for each Python process."""
-    return Neighbours(list(terms), list(idf), [(a, b, dict(c), d) for a, b, c, d in examples])
+    return Neighbours(list(terms), list(idf), [(a, b, dict(c), d) for a, b, c, d in examples], prior)
 
 
 def score_toxicity(docs: DataFrame, model: tuple) -> DataFrame:

@@ -288,3 +288,10 @@ def test_licenses_of_nearly_equal_wording_are_told_apart(spark):
     rows = [(i, f"{words(i, 30)} {text} {words(i, 30)}") for i, (_, text) in enumerate(texts)]
     found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licenses.NOTICES).collect()
     assert [sorted(row.license for row in found if row.doc_id == i) for i in range(len(texts))] == [names for names, _ in texts]
+
+
+def test_toxicity_scores_keep_the_true_mix_of_labels(spark):
+    # Made-up texts without any sign of their label: one in nine is labelled toxic.
+    frame = spark.createDataFrame([(i, words(i, 8), int(i % 9 == 0)) for i in range(900)], "doc_id long, text string, toxic int")
+    scores = toxicity.score_toxicity(frame, toxicity.learn_toxicity(frame, frame, 60)).collect()
+    assert np.mean([row.score for row in scores]) < 0.25
