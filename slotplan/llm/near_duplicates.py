@@ -185,9 +185,20 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
-    """The rows of ``docs`` with one document of each group of near duplicates, all columns kept."""
-    dropped = find_near_duplicates(docs, width).where("not kept").select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped.distinct(), docs["doc_id"] == F.col("dropped"), "left_anti")
+    """The rows of ``docs`` with one row of each group of near duplicates, all columns kept.
+
+    Each row is a document of its own, whatever its id: copies that share an id or have none
+    leave one row, and different texts under one id are judged apart. The row with the
+    smallest id stays. Rows are numbered in a written copy, so that each keeps its number.
+    """
+    spark = docs.sparkSession
+    target = f"{run_dir(spark, 'numbered-documents')}/rows"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(target)
+    rows = spark.read.parquet(target)
+    groups = find_near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), width)
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("best")).select("best.row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

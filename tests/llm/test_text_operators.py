@@ -295,3 +295,10 @@ def test_toxicity_scores_keep_the_true_mix_of_labels(spark):
     frame = spark.createDataFrame([(i, words(i, 8), int(i % 9 == 0)) for i in range(900)], "doc_id long, text string, toxic int")
     scores = toxicity.score_toxicity(frame, toxicity.learn_toxicity(frame, frame, 60)).collect()
     assert np.mean([row.score for row in scores]) < 0.25
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    same, other = words(1, 50), words(2, 50)
+    rows = [(7, same), (7, same), (7, other), (3, same), (None, words(3, 50)), (None, words(3, 50)), (9, None), (9, "")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(7, other), (3, same), (None, words(3, 50)), (9, None), (9, "")]))
