@@ -24,14 +24,14 @@ def text_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that a batch of long texts isn't held in many
-    forms at once. A slice ends once its texts pass a few megabytes; one text is never cut."""
+    forms at once. A slice ends once its texts pass ``most`` bytes; one text is never cut."""
     for batch in batches:
         start = size = 0
         for row, length in enumerate(pa.compute.binary_length(batch.column(text)).to_pylist()):
             size += length or 0
-            if size >= TEXT_BYTES_AT_ONCE:
+            if size >= most:
                 yield batch.slice(start, row + 1 - start)
                 start, size = row + 1, 0
         if start < batch.num_rows:
