@@ -84,7 +84,7 @@ class Phrases:
         for row, window in enumerate(windows):
             self.terms[row, :len(window)] = [known[word] for word in window]
         self.lengths = (self.terms > 0).sum(axis=1)
-        self.known = known
+        self.known = dict(known)
 
     def look_up(self, terms: list[bytes], ends: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each window found and the ascending places where it starts.

@@ -168,7 +168,7 @@ def projected_covariance(points: DataFrame, vector: str, mean: np.ndarray, basis
     result = np.zeros(basis.shape[1] ** 2)
     for at, value in cells:
         result[at] = value
-    return result.reshape(basis.shape[1], -1) / n
+    return result.reshape((basis.shape[1],) * 2) / n
 
 
 def fit_whitening(points: DataFrame, vector: str, components: int = 16) -> Whitening | None:
