@@ -48,13 +48,3 @@ def bad_phone(phone: Column | str) -> Column:
 def row_hash63(*cols: Column | str) -> Column:
     """A non-negative 63-bit hash of the given columns (NULL-safe, order-sensitive)."""
     return F.xxhash64(*[_col(c) for c in cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-
-
-def order_prefix_key(text: Column | str) -> Column:
-    """A non-negative long that never decreases as text increases in code point order.
-
-    It packs the first seven UTF-8 bytes of the text; NULL and '' map to 0. Used to cut
-    a sorted string domain into ranges without sampling.
-    """
-    raw = F.encode(F.coalesce(_col(text), F.lit("")), "UTF-8")
-    return F.conv(F.rpad(F.hex(F.substring(raw, 1, 7)), 14, "0"), 16, 10).cast("long")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slotplan.functions.text import fold_key, row_hash63
 from slotplan.operators import ranking
+from slotplan.operators.joins import enrich_with_density
 from slotplan.plans import reports, schedule
 from slotplan.sources import tables
 
@@ -49,13 +50,13 @@ def population_tiers(spark: SparkSession, root: str) -> DataFrame:
 def drive_plan(spark: SparkSession, root: str) -> DataFrame:
     """Every roster row with its city's population and rank, in rank order.
 
-    Rows are sorted by their serial queue position, which orders them by (sequence,
-    city) and is distinct for every row, so the range-partitioned sort can split even a
-    city holding a third of the roster over many tasks.
+    A random number ends the sort key, so that the sort can split even a city holding a
+    third of the roster over many tasks.
     """
-    placed = schedule.serial_schedule(tables.employees(spark, root), "city", "emp_id", START, CAPACITY,
-                                      position_col="_pos")
-    return placed.orderBy("_pos").select(*tables.ROSTER_COLUMNS, "population", "sequence")
+    employees = tables.employees(spark, root)
+    ranked = enrich_with_density(employees, ranking.density(employees, "city"), "city")
+    return (ranked.withColumn("_split", F.rand(0)).orderBy("sequence", "city", "_split")
+            .select(*tables.ROSTER_COLUMNS, "population", "sequence"))
 
 
 def serial_schedule(spark: SparkSession, root: str) -> DataFrame:

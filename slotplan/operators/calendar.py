@@ -7,21 +7,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotplan.functions.dates import check_capacity, day_of_position, int_div
-from slotplan.operators.indexing import expand_counts
+from slotplan.functions.dates import check_capacity, day_of_position
 
 
 def slot_calendar(sized_by: DataFrame, capacity: int, start: dt.date | str, full_days: bool = True) -> DataFrame:
     """A calendar with one slot per row of ``sized_by``: ``row_idx`` 1.. and its ``slot_day``.
 
     With ``full_days`` only whole days are kept: (n div capacity) x capacity slots.
-    Weekends and holidays count as days. The calendar is generated lazily from the row
-    count and spread over the cluster, so no size passes through the driver.
+    Weekends and holidays count as days. Only the row count passes through the driver.
     """
     check_capacity(capacity)
-    n = sized_by.agg(F.count(F.lit(1)).alias("_sc_n"))
+    slots = sized_by.count()
     if full_days:
-        n = n.withColumn("_sc_n", int_div(F.col("_sc_n"), capacity) * capacity)
-    slots = expand_counts(n, "_sc_n", "_sc_i")
-    return slots.select((F.col("_sc_i") + 1).alias("row_idx"),
-                        day_of_position(start, F.col("_sc_i"), capacity).alias("slot_day"))
+        slots = slots // capacity * capacity
+    position = F.col("id")
+    return sized_by.sparkSession.range(slots).select((position + 1).alias("row_idx"),
+                                                     day_of_position(start, position, capacity).alias("slot_day"))

@@ -1,21 +1,13 @@
-"""Distributed numbering: running offsets, global and per-group row numbers.
+"""Distributed numbering: row numbers over the whole table and within groups.
 
-A ranking window with no partition key (or one hot partition key) sorts every row in a
-single task. These operators give the same numbers with work spread over the cluster:
+A ranking window without a partition key, or with one that a third of the rows share, sorts
+all of these rows in a single task. Here Spark deals the rows to ranges of the full sort key
+instead. It takes the borders of the ranges from a sample of that key, so ranges hold like
+numbers of rows however the key is distributed. Each range is sorted by its own task, and a
+row's number is its place in its range plus the rows in earlier ranges.
 
-1. A seeded sample finds the *hot* groups, those with more than about
-   ``rows_per_bucket`` rows (the whole table is one group for a global order). For
-   each, the sampled range of a numeric *bucket key*, which never decreases in the
-   sort order, is cut into equal-width buckets. Only the ``MAX_HOT_GROUPS`` largest
-   are kept, so this table has a fixed size bound and is broadcast.
-2. One window, partitioned by (group, bucket) and ordered by the full sort key, gives
-   every row the running sum of the rows before it in its bucket and the bucket's
-   total. Groups that are not hot form a single bucket, so for them this is the whole
-   computation: one shuffle.
-3. For hot groups only, a running sum over the bucket totals gives each bucket its
-   starting offset (again a bounded, broadcast table).
-
-The sample only decides how work is split; the numbers are exact whatever it holds.
+The sorted rows are written to the shared work folder, because all later steps must see the
+same ranges. Lost executors then cost no new sort.
 """
 
 from __future__ import annotations
@@ -25,175 +17,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotplan.functions.dates import int_div
-
-ROWS_PER_BUCKET = 1 << 16
-MAX_BUCKETS = 1 << 14
-# Only the largest groups are split; any others stay exact in a single bucket.
-MAX_HOT_GROUPS = 4096
-# Buckets over all hot groups together, which bounds the broadcast bucket-start table.
-MAX_TOTAL_BUCKETS = 1 << 16
-EXPAND_CHUNK = 1 << 16
-# Sampled rows expected per full bucket when looking for hot groups.
-SAMPLED_ROWS_PER_BUCKET = 2000
-SAMPLE_SEED = 20210825
-
-_HELPERS = ("_ro_g", "_ro_k", "_ro_w", "_ro_lo", "_ro_width", "_ro_nb", "_ro_b", "_ro_bs", "_ro_in",
-            "_ro_bw", "_ro_gt")
-
-
-def _as_long_key(key: Column, dtype: str) -> Column:
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(key)
-    if dtype == "date":
-        return F.unix_date(key).cast("long")
-    return key.cast("long")
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` with NULL-safe equality (a NULL group is a group). Unlike ``==``,
-    it adds no inferred NOT NULL filter below the left side, so the left input stays
-    identical to other uses of it and Spark can reuse its exchange."""
-    renamed = right.select(*[F.col(k).alias(f"_rj_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_rj_{k}"))
-        cond = term if cond is None else cond & term
-    return left.join(F.broadcast(renamed), cond, how).drop(*[f"_rj_{k}" for k in keys])
-
-
-def hot_groups(df: DataFrame, groups: Sequence[str], key: str, weight: str, rows_per_bucket: int,
-               max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Groups estimated (from a sample by content, alike whenever it is taken) to hold more than ``rows_per_bucket``
-    rows, with equal-width bucket boundaries over the sampled range of ``key``:
-    (groups..., _ro_lo, _ro_width, _ro_nb).
-
-    The estimate sums ``weight``, which both measures collapsed rows correctly and keeps
-    the sampled branch reading the same columns as the main one, so Spark computes the
-    shared input once."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_BUCKET / float(rows_per_bucket))
-    sample = df if fraction >= 1.0 else df.where(F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), *df.columns), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000)))
-    est = F.sum(weight) / F.lit(fraction)
-    stats = sample.groupBy(*groups).agg(est.alias("_est"), F.min(key).alias("_ro_lo"), F.max(key).alias("_ro_hi"))
-    nb = F.least(F.lit(max_buckets), F.ceil(F.col("_est") / F.lit(rows_per_bucket))).cast("long")
-    stats = stats.withColumn("_ro_nb", nb).where(F.col("_ro_nb") > 1)
-    stats = stats.orderBy(F.desc("_est"), *groups).limit(MAX_HOT_GROUPS)
-    # Share MAX_TOTAL_BUCKETS among the hot groups (a window over at most MAX_HOT_GROUPS rows).
-    total = F.sum("_ro_nb").over(Window.partitionBy())
-    share = F.floor(F.col("_ro_nb") * F.lit(MAX_TOTAL_BUCKETS) / total).cast("long")
-    stats = stats.withColumn("_ro_nb", F.greatest(F.lit(2).cast("long"), F.least(F.col("_ro_nb"), share)))
-    return stats.select(*groups, "_ro_lo", (int_div(F.col("_ro_hi") - F.col("_ro_lo"), F.col("_ro_nb")) + 1).alias("_ro_width"),
-                        "_ro_nb")
-
-
-def running_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                    weight: str | None = None, out: str = "offset", bucket_key: Column | None = None,
-                    total_out: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                    max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` (1 per row by default) over the rows of the same
-    group that come before this row in ``order_cols`` order.
-
-    ``bucket_key`` must be a numeric column that never decreases in that order; by
-    default the first order column is used (numbers, dates and timestamps qualify).
-    Rows that tie on the whole order get distinct offsets in an unspecified order.
-    With ``total_out`` the group's total weight is added as well.
-    """
-    groups = list(group_cols)
-    if not groups:
-        df = df.withColumn("_ro_g", F.lit(0))
-        groups = ["_ro_g"]
-    if bucket_key is None:
-        first = order_cols[0]
-        if not isinstance(first, str):
-            raise ValueError("bucket_key is required when the first order column is an expression")
-        bucket_key = _as_long_key(F.col(first), dict(df.dtypes)[first])
-    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    df = df.withColumns({"_ro_k": bucket_key.cast("long"), "_ro_w": w})
-
-    hot = hot_groups(df, groups, "_ro_k", "_ro_w", rows_per_bucket, max_buckets)
-    spread = int_div(F.coalesce(F.col("_ro_k"), F.col("_ro_lo")) - F.col("_ro_lo"), F.col("_ro_width"))
-    bucket = F.when(F.col("_ro_lo").isNull(), F.lit(0).cast("long")).otherwise(
-        F.least(F.col("_ro_nb") - 1, F.greatest(F.lit(0).cast("long"), spread)))
-    # Shuffle on (group, bucket) explicitly: an input already partitioned by the group
-    # alone would otherwise satisfy the window and keep a hot group in one task.
-    rows = _join_null_safe(df, hot, groups, "left").withColumn("_ro_b", bucket).repartition(*groups, "_ro_b")
-
-    in_bucket = Window.partitionBy(*groups, "_ro_b").orderBy(*order_cols)
-    rows = rows.withColumns({
-        "_ro_in": F.coalesce(F.sum("_ro_w").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        "_ro_bw": F.sum("_ro_w").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    })
-
-    # Bucket starts of hot groups: at most MAX_TOTAL_BUCKETS + 2 x MAX_HOT_GROUPS rows. The
-    # inner join lets adaptive execution skip this branch when no group is hot.
-    buckets = (_join_null_safe(df, hot, groups, "inner").withColumn("_ro_b", bucket)
-               .groupBy(*groups, "_ro_b").agg(F.sum("_ro_w").alias("_ro_bw")))
-    before = Window.partitionBy(*groups).orderBy("_ro_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*groups)
-    starts = buckets.select(*groups, "_ro_b", F.coalesce(F.sum("_ro_bw").over(before), F.lit(0)).alias("_ro_bs"),
-                            F.sum("_ro_bw").over(whole).alias("_ro_gt"))
-    result = _join_null_safe(rows, starts, [*groups, "_ro_b"], "left")
-    extra = {out: (F.coalesce(F.col("_ro_bs"), F.lit(0)) + F.col("_ro_in")).cast("long")}
-    if total_out:
-        extra[total_out] = F.coalesce(F.col("_ro_gt"), F.col("_ro_bw")).cast("long")
-    result = result.withColumns(extra)
-    return result.drop(*[c for c in _HELPERS if c in result.columns and c not in (out, total_out)], "_ro_hi")
-
-
-def global_row_index(df: DataFrame, order_cols: Sequence[str], out: str = "row_idx",
-                     bucket_key: Column | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                     unique_rows: bool = False) -> DataFrame:
-    """Number all rows 1..n without gaps in ``order_cols`` order.
-
-    Identical rows are collapsed to one row with a count before numbering and expanded
-    afterwards, so a heavily repeated row costs one sort entry, not millions. With
-    ``unique_rows`` the caller guarantees there are no identical rows and that step is
-    skipped.
-    """
-    cols = df.columns
-    if unique_rows:
-        numbered = running_offsets(df, [], [*order_cols, *[c for c in cols if c not in order_cols]],
-                                   out="_gri_o", bucket_key=bucket_key, rows_per_bucket=rows_per_bucket)
-        return numbered.select(*cols, (F.col("_gri_o") + 1).alias(out))
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_gri_m"))
-    numbered = running_offsets(collapsed, [], [*order_cols, *[c for c in cols if c not in order_cols]],
-                               weight="_gri_m", out="_gri_o", bucket_key=bucket_key,
-                               rows_per_bucket=rows_per_bucket)
-    expanded = expand_counts(numbered, "_gri_m", "_gri_j")
-    return expanded.select(*cols, (F.col("_gri_o") + F.col("_gri_j") + 1).alias(out))
-
-
-def group_row_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                    out: str = "row_in_group", bucket_key: Column | None = None,
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows 1..n within each group in ``order_cols`` order (a hot group is split)."""
-    cols = df.columns
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_gri_m"))
-    rest = [c for c in cols if c not in order_cols and c not in group_cols]
-    numbered = running_offsets(collapsed, group_cols, [*order_cols, *rest], weight="_gri_m",
-                               out="_gri_o", bucket_key=bucket_key, rows_per_bucket=rows_per_bucket)
-    expanded = expand_counts(numbered, "_gri_m", "_gri_j")
-    return expanded.select(*cols, (F.col("_gri_o") + F.col("_gri_j") + 1).alias(out))
+from slotplan.session import run_dir
 
+# Spark's increasing ids hold the partition above these bits and the row's place below.
+PLACE_BITS = 33
 
-def expand_counts(df: DataFrame, count_col: str, index_col: str, chunk: int = EXPAND_CHUNK,
-                  spread_partitions: int | None = None) -> DataFrame:
-    """Turn each row into ``count_col`` rows carrying ``index_col`` = 0..count-1.
 
-    Rows whose count is at most ``chunk`` are expanded where they are. Larger counts
-    are first cut into pieces of ``chunk`` that are spread over the cluster by a
-    repartition, so a row repeated a billion times is generated by many tasks.
-    Rows with a count below 1 produce nothing.
-    """
+def sorted_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """The rows of ``df`` with ``_range``, ascending in ``order``, and ``_place``, from 0 in each range."""
     spark = df.sparkSession
-    n = spread_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cnt = F.col(count_col).cast("long")
-    small = (df.where((cnt >= 1) & (cnt <= chunk))
-             .withColumn(index_col, F.explode(F.sequence(F.lit(0).cast("long"), cnt - 1))))
-    big = (df.where(cnt > chunk)
-           .withColumn("_ec_piece", F.explode(F.sequence(F.lit(0).cast("long"), int_div(cnt - 1, chunk))))
-           .repartition(n, "_ec_piece", *[c for c in df.columns[:1]]))
-    piece_lo = F.col("_ec_piece") * chunk
-    piece_hi = F.least(cnt, piece_lo + chunk) - 1
-    big = big.withColumn(index_col, F.explode(F.sequence(piece_lo, piece_hi))).drop("_ec_piece")
-    return small.unionByName(big)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The random part of the key splits rows that are equal in all of ``order``.
+    placed = (df.withColumn("_split", F.rand(0)).repartitionByRange(ranges, *order, "_split")
+              .sortWithinPartitions(*order).drop("_split").withColumn("_id", F.monotonically_increasing_id()))
+    target = run_dir(spark, "sorted-ranges")
+    placed.write.parquet(target)
+    return (spark.read.schema(placed.schema).parquet(target)
+            .withColumns({"_range": F.shiftright("_id", PLACE_BITS), "_place": F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)})
+            .drop("_id"))
+
+
+def global_row_index(df: DataFrame, order: Sequence[str | Column], out: str = "row_idx") -> DataFrame:
+    """Number all rows 1..n without gaps in ``order``; rows that tie take their numbers in any order."""
+    rows = sorted_ranges(df, order)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range, so the configured number of partitions bounds the broadcast.
+    starts = (rows.groupBy("_range").count()
+              .select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start")))
+    return rows.join(F.broadcast(starts), "_range").select(*df.columns, (F.col("_start") + F.col("_place") + 1).alias(out))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach a table with one row for each group; a NULL key is a group like any other."""
+    renamed = groups.select(*(F.col(key).alias(f"_group_{key}") for key in keys),
+                            *(column for column in groups.columns if column not in keys))
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_group_{key}"))
+    return rows.join(renamed, same).drop(*(f"_group_{key}" for key in keys))
+
+
+def group_row_index(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
+                    out: str = "row_in_group") -> DataFrame:
+    """Number the rows of each group 1..n in ``order``. A group of any size is sorted by many tasks."""
+    numbered = global_row_index(df, [*groups, *order], "_number")
+    firsts = numbered.groupBy(*groups).agg(F.min("_number").alias("_first"))
+    return join_groups(numbered, firsts, groups).select(*df.columns, (F.col("_number") - F.col("_first") + 1).alias(out))

@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotplan.functions.text import order_prefix_key
-from slotplan.operators.indexing import running_offsets
+from slotplan.operators.indexing import global_row_index
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -56,8 +55,8 @@ def population_tiers(pop: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Columns: population, groups (all groups with that size), cities (schedulable groups,
     i.e. no NULL key part), rows = cities x population, first_sequence (rank of the
-    tier, NULL groups counted), offset (schedulable rows in larger tiers) and total
-    (schedulable rows overall).
+    tier, NULL groups counted), larger (schedulable groups in larger tiers), offset (their
+    rows) and total (schedulable rows overall).
     """
     sched = _schedulable(keys)
     tiers = pop.groupBy("population").agg(
@@ -69,13 +68,13 @@ def population_tiers(pop: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tiers.select(
         "population", "groups", "cities", rows.alias("rows"),
         (F.coalesce(F.sum("groups").over(larger), F.lit(0)) + 1).cast("long").alias("first_sequence"),
+        F.coalesce(F.sum("cities").over(larger), F.lit(0)).cast("long").alias("larger"),
         F.coalesce(F.sum(rows).over(larger), F.lit(0)).cast("long").alias("offset"),
         F.coalesce(F.sum(rows).over(everything), F.lit(0)).cast("long").alias("total"),
     )
 
 
-def queue_groups(df: DataFrame, key: str | Sequence[str], copies: int = 1,
-                 rows_per_bucket: int | None = None) -> DataFrame:
+def queue_groups(df: DataFrame, key: str | Sequence[str], copies: int = 1) -> DataFrame:
     """The group table of a serial queue.
 
     One row per group: population (rows x copies), sequence, offset (rows queued before
@@ -84,22 +83,15 @@ def queue_groups(df: DataFrame, key: str | Sequence[str], copies: int = 1,
     """
     keys = _keys(key)
     pop = group_population(df, keys, copies=copies)
-    return queue_groups_from_population(pop, keys, rows_per_bucket)
+    return queue_groups_from_population(pop, keys)
 
 
-def queue_groups_from_population(pop: DataFrame, keys: Sequence[str],
-                                 rows_per_bucket: int | None = None) -> DataFrame:
+def queue_groups_from_population(pop: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``queue_groups`` over an existing ``(keys..., population)`` table."""
     keys = list(keys)
     tiers = population_tiers(pop, keys).select(
-        "population", F.col("first_sequence").alias("sequence"), F.col("offset").alias("_qg_tier"), "total")
-    groups = pop.join(tiers, "population")
-    scheduled = _schedulable(keys)
-    extra = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    placed = running_offsets(groups.where(scheduled), ["population"], keys, out="_qg_in",
-                             bucket_key=order_prefix_key(keys[0]), **extra)
-    placed = placed.select(*keys, "population", "sequence",
-                           (F.col("_qg_tier") + F.col("_qg_in") * F.col("population")).alias("offset"), "total")
-    unplaced = groups.where(~scheduled).select(*keys, "population", "sequence",
-                                               F.lit(None).cast("long").alias("offset"), "total")
-    return placed.unionByName(unplaced)
+        "population", F.col("first_sequence").alias("sequence"), "larger", F.col("offset").alias("_tier"), "total")
+    # Groups that are not scheduled come last, so the others are numbered without gaps.
+    numbered = global_row_index(pop, [~_schedulable(keys), F.desc("population"), *keys], "_number").join(tiers, "population")
+    offset = F.col("_tier") + (F.col("_number") - 1 - F.col("larger")) * F.col("population")
+    return numbered.select(*keys, "population", "sequence", F.when(_schedulable(keys), offset).alias("offset"), "total")

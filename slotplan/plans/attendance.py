@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotplan.functions.dates import as_date, check_capacity, day_of_position, int_div, utc_day
-from slotplan.operators.indexing import expand_counts, running_offsets
+from slotplan.operators.indexing import group_row_index
 from slotplan.plans.checkins import NO_SHOW, VACCINATED, distinct_messages
 from slotplan.plans.schedule import serial_schedule
 from slotplan.session import ensure_checkpoint_dir
@@ -171,8 +171,7 @@ def reschedule_no_shows(employees: DataFrame, checkins: DataFrame, start: dt.dat
     still missing in round j, person e's round-r position is ``[N] + [|M_1|] + ... +
     [|M_(r-1)|] + (number of M_r ahead of e)``, where [n] is n filled up to whole days. That
     closed form is
-    evaluated for every (person, round) at once with distributed running offsets --
-    no driver loop, no round count to cap. Output per person: planned_day, misses,
+    evaluated for every (person, round) at once, without a loop over rounds. Output per person: planned_day, misses,
     attempts, final_day (NULL when the slots ran out) and status.
     """
     check_capacity(capacity)
@@ -192,13 +191,12 @@ def reschedule_no_shows(employees: DataFrame, checkins: DataFrame, start: dt.dat
     ensure_checkpoint_dir(employees.sparkSession)
     person = person.checkpoint(eager=True)
 
-    rounds = expand_counts(person.where(F.col("misses") > 0).select("emp_id", "pos", "misses"), "misses", "_r")
-    rounds = rounds.withColumn("round", F.col("_r") + 1).drop("_r", "misses")
-    ranked = running_offsets(rounds, ["round"], ["pos"], out="ahead")
+    rounds = person.where(F.col("misses") > 0).select("emp_id", "pos", F.explode(F.sequence(F.lit(1), "misses")).alias("round"))
+    ranked = group_row_index(rounds, ["round"], ["pos"], out="number")
     sizes = rounds.groupBy("round").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("round", (F.coalesce(F.sum(whole_days(F.col("_size"))).over(earlier), F.lit(0))).alias("_base"))
-    placed = ranked.join(bases, "round").withColumn("_p", F.lit(total) + F.col("_base") + F.col("ahead"))
+    placed = ranked.join(bases, "round").withColumn("_p", F.lit(total) + F.col("_base") + F.col("number") - 1)
     final = placed.groupBy("emp_id").agg(F.max("_p").alias("_final"))
 
     out = person.join(final, "emp_id", "left")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from slotplan.functions.dates import (
     as_date, check_capacity, date_span, day_of_position, int_div, span_label,
 )
-from slotplan.operators.indexing import expand_counts
 from slotplan.operators.ranking import queue_groups
 
 REPORT_COLUMNS = ["first_day", "last_day", "span_days", "time_taken"]
@@ -94,8 +93,8 @@ def serial_daily_usage(rows: DataFrame, key: str | Sequence[str] = "city", start
     spans = spans.select(*keys, "_from", "_to",
                          int_div(F.col("_from"), capacity).alias("_d0"),
                          int_div(F.col("_to") - 1, capacity).alias("_d1"))
-    days = expand_counts(spans.withColumn("_nd", F.col("_d1") - F.col("_d0") + 1), "_nd", "_i")
-    d = F.col("_d0") + F.col("_i")
+    days = spans.withColumn("_d", F.explode(F.sequence("_d0", "_d1")))
+    d = F.col("_d")
     overlap = F.least(F.col("_to"), (d + 1) * capacity) - F.greatest(F.col("_from"), d * capacity)
     per_day = days.select(d.alias("_d"), overlap.alias("_people"))
     return (per_day.groupBy("_d").agg(F.sum("_people").cast("long").alias("people"),
@@ -113,8 +112,7 @@ def parallel_daily_load(rows: DataFrame, key: str | Sequence[str] = "city", star
     for k in keys:
         groups = groups.where(F.col(k).isNotNull())
     pop = groups.groupBy(*keys).agg((F.count(F.lit(1)) * copies).alias("_pop"))
-    pop = pop.withColumn("_nd", int_div(F.col("_pop") - 1, capacity) + 1)
-    days = expand_counts(pop, "_nd", "_d")
+    days = pop.withColumn("_d", F.explode(F.sequence(F.lit(0).cast("long"), int_div(F.col("_pop") - 1, capacity))))
     people = F.least(F.lit(capacity).cast("long"), F.col("_pop") - F.col("_d") * capacity)
     return (days.groupBy("_d").agg(F.sum(people).cast("long").alias("people"),
                                    F.count(F.lit(1)).cast("long").alias("cities"))

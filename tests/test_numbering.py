@@ -1,5 +1,4 @@
-"""Distributed numbering against brute force, with hot groups, repeated rows and tiny
-bucket sizes so that every split path is taken."""
+"""Distributed numbering against brute force, with hot groups and repeated rows."""
 
 from __future__ import annotations
 
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 
 import helpers
 from slotplan.jobs import drive
-from slotplan.operators.indexing import expand_counts, global_row_index, group_row_index, running_offsets
+from slotplan.operators.indexing import global_row_index, group_row_index, sorted_ranges
 from slotplan.operators.ordering import shuffle_rows
-from slotplan.plans import schedule
 from slotplan.sources import tables
 
 
@@ -27,20 +25,21 @@ def _data(spark, n=600, seed=3):
     return spark.createDataFrame(rows, "k bigint, g string, w bigint"), rows
 
 
-def test_running_offsets_many_buckets(spark):
-    df, rows = _data(spark)
-    distinct = df.groupBy("g", "k").agg(F.sum("w").alias("w"))
-    got = {(r.g, r.k): r.offset for r in running_offsets(distinct, ["g"], ["k"], weight="w", rows_per_bucket=3).collect()}
-    totals = Counter()
-    for k, g, w in rows:
-        totals[(g, k)] += w
-    for (g, k), off in got.items():
-        assert off == sum(w for (g2, k2), w in totals.items() if g2 == g and k2 < k)
+def test_ranges_are_even_on_a_heavy_tailed_key(spark):
+    """Also where the key's range says nothing, and where a third of the rows are equal."""
+    skewed = spark.range(60000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.pow(F.lit(1.0005), "id").cast("long")).alias("k"))
+    ranges = sorted_ranges(skewed, ["k"])
+    sizes = [row["count"] for row in ranges.groupBy("_range").count().collect()]
+    assert sum(sizes) == 60000 and len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+    bounds = sorted((row._range, row.low, row.high) for row in
+                    ranges.groupBy("_range").agg(F.min("k").alias("low"), F.max("k").alias("high")).collect())
+    assert all(x[2] <= y[1] for x, y in zip(bounds, bounds[1:], strict=False))
 
 
 def test_global_row_index_is_a_permutation_in_order(spark):
     df, rows = _data(spark)
-    out = global_row_index(df, ["k", "g", "w"], rows_per_bucket=5).collect()
+    out = global_row_index(df, ["k", "g", "w"]).collect()
     assert sorted(r.row_idx for r in out) == list(range(1, len(rows) + 1))
     ordered = sorted(out, key=lambda r: r.row_idx)
     keys = [(r.k, r.g is not None, r.g or "", r.w) for r in ordered]
@@ -50,7 +49,7 @@ def test_global_row_index_is_a_permutation_in_order(spark):
 
 def test_group_row_index_hot_group(spark):
     df, rows = _data(spark)
-    out = group_row_index(df, ["g"], ["k"], out="rn", rows_per_bucket=4).collect()
+    out = group_row_index(df, ["g"], ["k"], out="rn").collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r.g, []).append((r.rn, r.k))
@@ -59,12 +58,6 @@ def test_group_row_index_hot_group(spark):
         assert [k for _, k in sorted(items)] == sorted(k for _, k in items)
 
 
-def test_expand_counts_spreads_large_counts(spark):
-    df = spark.createDataFrame([("x", 10), ("y", 0), ("z", 3)], "v string, n bigint")
-    out = expand_counts(df, "n", "i", chunk=4).collect()
-    assert sorted((r.v, r.i) for r in out) == [("x", i) for i in range(10)] + [("z", i) for i in range(3)]
-
-
 def _draws(rows):
     return {tuple(r)[:-1]: r.draw for r in rows}
 
@@ -85,18 +78,6 @@ def test_shuffle_rows_properties(spark, small):
     assert _draws(a) != _draws(c)
 
 
-def test_serial_schedule_with_tiny_buckets_matches_statement(spark, small):
-    emp = tables.employees(spark, small)
-    sched = schedule.serial_schedule(emp, "city", "emp_id", drive.START, drive.CAPACITY, rows_per_bucket=7)
-    helpers.assert_same(sched, small, drive.SERIAL_SCHEDULE_SQL)
-
-
-def test_parallel_schedule_with_tiny_buckets_matches_statement(spark, small):
-    emp = tables.employees(spark, small)
-    sched = schedule.parallel_schedule(emp, "city", "emp_id", drive.START, drive.CAPACITY, rows_per_bucket=7)
-    helpers.assert_same(sched, small, drive.PARALLEL_SCHEDULE_SQL)
-
-
 def test_lottery_keeps_each_citys_days(spark, small):
     emp = tables.employees(spark, small)
     lottery = drive.lottery_serial_schedule(spark, small)

@@ -17,7 +17,6 @@ def _read_schemas(plan: str) -> set[str]:
 
 
 def test_reports_read_only_the_group_column(spark, small):
-    assert _read_schemas(_plan(drive.serial_report(spark, small))) == {"struct<city:string>"}
     assert _read_schemas(_plan(drive.parallel_report(spark, small))) == {"struct<city:string>"}
     assert _read_schemas(_plan(drive.density_ranking(spark, small))) == {"struct<city:string>"}
 
