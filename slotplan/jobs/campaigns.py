@@ -5,22 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from slotplan.functions import dates
 from slotplan.plans import campaigns as plans
-from slotplan.session import run_dir
+from slotplan.session import ensure_checkpoint_dir, run_dir
 from slotplan.sources import tables
 from slotplan.sources.roster_table import _exists
 
 # Day offsets reported for every valid start.
 OFFSETS = (0, 1, 6, 365)
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("city", T.StringType(), True), T.StructField("first_day", T.DateType(), True),
-    T.StructField("last_day", T.DateType(), True), T.StructField("span_days", T.LongType(), True),
-    T.StructField("time_taken", T.StringType(), True), T.StructField("campaign_id", T.LongType(), True)])
-
 
 def parse_day(spark: SparkSession, root: str) -> DataFrame:
     """Each campaign's start text parsed as a day-first date (NULL when malformed)."""
@@ -55,59 +49,40 @@ def run_campaigns(employees: DataFrame, campaigns: DataFrame, out: str) -> DataF
     """Validate every campaign and write each valid one's report to its own folder.
 
     ``out/rejected`` lists rejected campaigns with their reason. Reports go to
-    ``out/reports/campaign_id=<id>``; a campaign whose folder is complete (Spark's
-    success marker) is skipped on a restart, and an incomplete folder is replaced, so no
-    campaign is written twice. The roster is aggregated once into a group table that
-    every campaign's report is derived from. Returns all reports, read back.
+    ``out/reports/campaign_id=<id>`` together with the parameters they were made from. On a
+    restart, campaigns whose report is there with the same parameters are skipped; others are
+    made anew and replace their own folder only. All reports are made by one plan. Returns the
+    reports of all valid campaigns, read back.
     """
     spark = employees.sparkSession
-    checked = plans.validate_campaigns(campaigns)
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/rejected")
-    # One row per planned campaign: the planner's parameters, not roster data.
-    params = plans.valid_campaigns(campaigns).orderBy("campaign_id").collect()
-    groups_path = f"{out}/groups"
-    plans.roster_groups(employees).write.mode("overwrite").parquet(groups_path)
-    groups = spark.read.parquet(groups_path)
-    for p in params:
-        dest = f"{out}/reports/campaign_id={p.campaign_id}"
-        if _exists(spark, f"{dest}/_SUCCESS"):
-            continue
-        report = plans.campaign_report(groups, p.mode_key, p.start_date, int(p.capacity), int(p.copies),
-                                       bool(p.drop_partial_day))
-        report.write.mode("overwrite").parquet(dest)
-    if not params:
-        return spark.createDataFrame([], REPORT_SCHEMA).select("campaign_id", *REPORT_SCHEMA.fieldNames()[:5])
-    reports = spark.read.schema(REPORT_SCHEMA).option("basePath", f"{out}/reports").parquet(f"{out}/reports")
-    return reports.select("campaign_id", "city", "first_day", "last_day", "span_days", "time_taken")
+    plans.validate_campaigns(campaigns).where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/rejected")
+    valid = plans.valid_campaigns(campaigns).drop("valid", "reason")
+    parameters = valid.columns
+    schema = plans.campaign_reports(plans.roster_groups(employees.limit(0)), valid).schema
+    stored = lambda: spark.read.schema(schema).parquet(f"{out}/reports").select(*schema.names)
+    if _exists(spark, f"{out}/reports"):
+        # Rows with all their parameters in common; copied so that the folder can be written to.
+        ensure_checkpoint_dir(spark)
+        todo = valid.join(stored().select(*parameters).distinct(), parameters, "left_anti").checkpoint()
+    else:
+        todo = valid
+    (plans.campaign_reports(plans.roster_groups(employees), todo).repartition("campaign_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("campaign_id").parquet(f"{out}/reports"))
+    return (stored().join(valid, parameters, "left_semi")
+            .select("campaign_id", "city", "first_day", "last_day", "span_days", "time_taken"))
 
 
 def plan_adherence(employees: DataFrame, campaigns: DataFrame, checkins: DataFrame) -> DataFrame:
     """Per valid campaign and city: the planned last day against the last day a
-    vaccination for that campaign was recorded there, and the delay in days.
-
-    Reports come from one shared one-copy group table; the campaign table holds planner
-    entries, so its parameters are read once to build each campaign's report.
-    """
-    groups = plans.roster_groups(employees)
-    params = plans.valid_campaigns(campaigns).orderBy("campaign_id").collect()
-    planned = None
-    for p in params:
-        report = plans.campaign_report(groups, p.mode_key, p.start_date, int(p.capacity), int(p.copies),
-                                       bool(p.drop_partial_day)).select(
-            F.lit(p.campaign_id).cast("long").alias("campaign_id"), "city", F.col("last_day").alias("planned_last"))
-        planned = report if planned is None else planned.unionByName(report)
-    if planned is None:
-        return _empty_adherence(employees.sparkSession)
+    vaccination for that campaign was recorded there, and the delay in days."""
+    planned = plans.campaign_reports(plans.roster_groups(employees), plans.valid_campaigns(campaigns)).select(
+        "campaign_id", "city", F.col("last_day").alias("planned_last"))
     vac = checkins.where(F.col("status") == "vaccinated").dropDuplicates(["checkin_id"])
     actual = vac.groupBy("campaign_id", "city").agg(F.max(dates.utc_day("event_time")).alias("actual_last"))
     joined = planned.join(actual, ["campaign_id", "city"], "left")
     return joined.withColumn("delay_days", dates.date_span("planned_last", "actual_last"))
 
 
-def _empty_adherence(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "campaign_id bigint, city string, planned_last date, actual_last date, delay_days bigint")
-
-
 def campaign_plan_adherence(spark: SparkSession, root: str) -> DataFrame:
     """Planned against recorded last vaccination day per campaign and city."""
     return plan_adherence(tables.employees(spark, root), tables.campaigns(spark, root), tables.checkins(spark, root))

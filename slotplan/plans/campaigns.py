@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from slotplan.functions.dates import int_div, parse_day
 from slotplan.operators.ranking import queue_groups
-from slotplan.plans.reports import serial_spans
 from slotplan.functions.dates import date_span, span_label
 
 MODES = ("serial", "parallel")
@@ -65,27 +64,26 @@ def campaign_spans(employees: DataFrame, campaigns: DataFrame, key: str = "city"
                     F.coalesce(people, F.lit(0)).cast("long").alias("people"))
 
 
-def campaign_report(groups: DataFrame, mode: str, start, capacity: int, copies: int,
-                    drop_partial_day: bool, key: str = "city") -> DataFrame:
-    """One campaign's report from a one-copy queue group table.
+def campaign_reports(groups: DataFrame, campaigns: DataFrame, key: str = "city") -> DataFrame:
+    """The reports of all ``campaigns`` (see :func:`valid_campaigns`), with their parameters.
 
-    Copies scale every population, offset and total by the same factor, so the ranks
-    and the queue order of the one-copy table hold for any number of copies.
+    ``groups`` is a one-copy queue group table. Copies scale every population, offset and
+    total by the same factor, so its ranks and its queue order hold for any number of copies.
+    The campaigns, which planners enter by hand, are sent along as one array.
     """
-    g = groups.select(key, (F.col("population") * copies).alias("population"), "sequence",
-                      (F.col("offset") * copies).alias("offset"), (F.col("total") * copies).alias("total"))
-    start_col = F.lit(start)
-    if mode == "serial":
-        spans = serial_spans(g, capacity, drop_partial_day)
-        first = F.date_add(start_col, int_div(F.col("_from"), capacity).cast("int"))
-        last = F.date_add(start_col, int_div(F.col("_to") - 1, capacity).cast("int"))
-        out = spans.select(key, first.alias("first_day"), last.alias("last_day"))
-    else:
-        scheduled = g.where(F.col(key).isNotNull())
-        last = F.date_add(start_col, int_div(F.col("population") - 1, capacity).cast("int"))
-        out = scheduled.select(key, start_col.alias("first_day"), last.alias("last_day"))
-    return (out.withColumn("span_days", date_span("first_day", "last_day"))
-            .withColumn("time_taken", span_label("span_days")))
+    names = [column for column in campaigns.columns if column != key]
+    plans = campaigns.agg(F.collect_list(F.struct(*names))).scalar()
+    rows = (groups.where(F.col("offset").isNotNull()).select(key, "population", "offset", "total", F.explode(plans).alias("plan"))
+            .select(key, "population", "offset", "total", "plan.*"))
+    k, copies, serial = F.col("capacity"), F.col("copies"), F.col("mode_key") == "serial"
+    begin = F.when(serial, F.col("offset") * copies).otherwise(0)
+    end = begin + F.col("population") * copies
+    whole_days = int_div(F.col("total") * copies, k) * k
+    rows = rows.withColumns({"_from": begin, "_to": F.when(serial & F.col("drop_partial_day"), F.least(end, whole_days)).otherwise(end)})
+    day = lambda position: F.date_add("start_date", int_div(position, k).cast("int"))
+    return (rows.where("_to > _from")
+            .select(*names, key, day(F.col("_from")).alias("first_day"), day(F.col("_to") - 1).alias("last_day"))
+            .withColumn("span_days", date_span("first_day", "last_day")).withColumn("time_taken", span_label("span_days")))
 
 
 def roster_groups(employees: DataFrame, key: str = "city") -> DataFrame:
@@ -93,4 +91,4 @@ def roster_groups(employees: DataFrame, key: str = "city") -> DataFrame:
     return queue_groups(employees.select(key), key, copies=1)
 
 
-__all__ = ["campaign_report", "campaign_spans", "roster_groups", "valid_campaigns", "validate_campaigns"]
+__all__ = ["campaign_reports", "campaign_spans", "roster_groups", "valid_campaigns", "validate_campaigns"]
