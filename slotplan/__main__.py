@@ -20,12 +20,12 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotplan.jobs import attendance, blocks, campaigns, checkins, drive, drive_jobs, roster
+from slotplan.jobs import attendance, blocks, campaigns, checkins, drive, drive_jobs, roster, sites
 from slotplan.session import build_session
 from slotplan.sources import tables
 from slotplan.sources.csv import write_csv
 
-MODULES = (drive, checkins, campaigns, roster, blocks, attendance)
+MODULES = (drive, checkins, campaigns, roster, blocks, attendance, sites)
 
 
 def _jobs() -> dict:

@@ -67,12 +67,40 @@ CAMPAIGNS_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType(), False),
 ])
 
+SITES_SCHEMA = T.StructType([
+    T.StructField("site_id", T.LongType(), False),
+    T.StructField("site_code", T.StringType(), False),
+    T.StructField("city", T.StringType(), False),
+    T.StructField("state", T.StringType(), False),
+    T.StructField("daily_capacity", T.IntegerType(), True),
+])
+
+SITE_ASSIGNMENTS_SCHEMA = T.StructType([
+    T.StructField("emp_id", T.LongType(), False),
+    T.StructField("site_id", T.LongType(), True),
+])
+
+APPOINTMENTS_SCHEMA = T.StructType([
+    T.StructField("appointment_id", T.LongType(), False),
+    T.StructField("emp_id", T.LongType(), False),
+    T.StructField("campaign_id", T.LongType(), False),
+    T.StructField("site_id", T.LongType(), False),
+    T.StructField("booked_at", T.TimestampType(), False),
+    T.StructField("planned_day", T.DateType(), False),
+    T.StructField("reminders", T.IntegerType(), True),
+    T.StructField("channel", T.StringType(), True),
+    T.StructField("checkin_id", T.LongType(), True),
+])
+
 SCHEMAS = {
     "employees": EMPLOYEES_SCHEMA,
     "roster_changes": ROSTER_CHANGES_SCHEMA,
     "checkins": CHECKINS_SCHEMA,
     "cities": CITIES_SCHEMA,
     "campaigns": CAMPAIGNS_SCHEMA,
+    "sites": SITES_SCHEMA,
+    "site_assignments": SITE_ASSIGNMENTS_SCHEMA,
+    "appointments": APPOINTMENTS_SCHEMA,
 }
 
 
@@ -112,3 +140,15 @@ def cities(spark: SparkSession, root: str) -> DataFrame:
 
 def campaigns(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "campaigns")
+
+
+def sites(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "sites")
+
+
+def site_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "site_assignments")
+
+
+def appointments(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "appointments")

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["employees", "roster_changes", "checkins", "cities", "campaigns", "customer", "nation"]
+TABLES = ["employees", "roster_changes", "checkins", "cities", "campaigns", "customer", "nation",
+          "sites", "site_assignments", "appointments"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

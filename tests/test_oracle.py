@@ -6,9 +6,9 @@ from __future__ import annotations
 import pytest
 
 import helpers
-from slotplan.jobs import blocks, campaigns, checkins, drive, roster
+from slotplan.jobs import blocks, campaigns, checkins, drive, roster, sites
 
-MODULES = [drive, checkins, campaigns, roster, blocks]
+MODULES = [drive, checkins, campaigns, roster, blocks, sites]
 CASES = [(m, name[: -len("_SQL")].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]
 # Writes and reads back many small partitions; covered on the small tables only.
