@@ -3,12 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
 TEXT_BYTES_AT_ONCE = 8_000_000
+Made = TypeVar("Made")
+_kept: list[tuple] = []
+
+
+def kept_alone(make: Callable[..., Made]) -> Callable[..., Made]:
+    """Keep what ``make`` returns for later tasks of the same Python process.
+
+    A process keeps one such result in all, the last one made by any of these functions. What
+    one operator has learned about words is thus freed once another operator starts.
+    """
+    @wraps(make)
+    def get(*arguments: object) -> Made:
+        if not _kept or _kept[0][:2] != (make.__qualname__, arguments):
+            _kept.clear()  # before the next one takes its place
+            _kept.append((make.__qualname__, arguments, make(*arguments)))
+        return _kept[0][2]
+
+    return get
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -13,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotplan.llm.batches import documents, in_slices
+from slotplan.llm.batches import documents, in_slices, kept_alone
 from slotplan.llm.encoding import WordEncoder, tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -139,7 +138,7 @@ class ByteEncoder(WordEncoder):
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=4)
+@kept_alone
 def byte_encoder(rank_file: bytes) -> ByteEncoder:
     """One encoder for each Python process and vocabulary, so that tasks share its words."""
     return ByteEncoder(rank_file)

@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 
+from slotplan.llm.batches import kept_alone
+
 # White space by Unicode; Python's own \s has four control characters more.
 SPACE = "\t-\r \x85\xa0  -     　"
 SPACE_BY_SPACE = re.compile(f" (?:[{SPACE}]|$)")
 RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 MOST_WORDS_KEPT = 1_000_000
+ENDS = ".,;:!?"
 
 
 def tokenizer_file(name: str) -> str:
@@ -26,7 +28,8 @@ class WordEncoder:
     """Encodes whole texts word by word and remembers the ids of each distinct word.
 
     That is exact if no token spans the gap between two words: the split of the vocabulary
-    must either drop white space or put one space at the front of the word that follows.
+    must either drop white space or put one space at the front of the word that follows. It
+    must also part a letter or digit from the punctuation behind it.
     """
 
     def __init__(self) -> None:
@@ -49,10 +52,17 @@ class WordEncoder:
 
     def _learn(self, known: dict[str, bytes], texts: Iterable[list[str]], before: str) -> None:
         words = set().union(*texts)
-        if len(known) + len(words) > MOST_WORDS_KEPT:
+        if len(self.as_is) + len(self.after_space) + len(words) > MOST_WORDS_KEPT:
             known.clear()
         new = list(words.difference(known))
-        known.update(zip(new, self.encode_parts([before + word for word in new]), strict=True))
+        # Few words are new once the punctuation at their end is set apart.
+        stems = [stem if (stem := word.rstrip(ENDS))[-1:].isalnum() else word for word in new]
+        unknown = list(set(stems).difference(known))
+        ids = dict(zip(unknown, self.encode_parts([before + stem for stem in unknown]), strict=True))
+        ends = list({word[len(stem):] for word, stem in zip(new, stems, strict=True)} - {""})
+        end_ids = {"": b""} | dict(zip(ends, self.encode_parts(ends), strict=True))
+        known.update(ids)
+        known.update({word: known[stem] + end_ids[word[len(stem):]] for word, stem in zip(new, stems, strict=True)})
 
 
 class Encoder(WordEncoder):
@@ -76,7 +86,7 @@ class Encoder(WordEncoder):
         return [np.array(x.ids, "<u4").tobytes() for x in encoded]
 
 
-@lru_cache(maxsize=4)
+@kept_alone
 def encoder(definition: str) -> Encoder:
     """One encoder for each Python process and vocabulary, so that tasks share its words."""
     return Encoder(definition)

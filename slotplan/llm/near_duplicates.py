@@ -2,8 +2,8 @@
 
 Two small collections of band hashes stand for many tables: the key of table (i, j) is the
 pair of the i-th hash of the first collection and the j-th of the second. With 20 hashes of
-four minima in each, 160 minima give 400 tables of eight minima, which miss one in 20,000
-pairs of documents at a similarity of 0.8.
+six minima in each, 240 minima give 400 tables of twelve minima. They miss one in 200 pairs of
+documents at a similarity of 0.8, and one in 5,000 at 0.85.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from slotplan.llm.encoding import MOST_WORDS_KEPT
 from slotplan.session import run_dir
 
 BANDS = 20
-MINIMA = 4
+MINIMA = 6
 PERCENT = 80
 SHINGLES_AT_ONCE = 2048
-SKETCH = 16  # 64-bit numbers in a bitmap
+SKETCH_BITS = 11
+SKETCH = (1 << SKETCH_BITS) // 64  # 64-bit numbers in a bitmap
 MULTIPLIERS, MASKS = np.random.default_rng(20).integers(0, 1 << 63, (2, 2 * BANDS * MINIMA, 1), np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,9 +69,9 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """A bitmap with the bits that the shingles' highest 10 bits name."""
+    """A bitmap with the bits that the shingles' highest bits name."""
     bits = np.zeros(64 * SKETCH, bool)
-    bits[(shingles >> np.uint64(54)).astype(int)] = True
+    bits[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(int)] = True
     return np.packbits(bits, bitorder="little").view("<u8")
 
 

@@ -38,7 +38,10 @@ def token_dictionary(docs: DataFrame, vocabulary: str, end_id: int, id_type: str
     documents, so texts of over ``most_characters`` are left to the others. Without enough
     samples to train on, the samples themselves serve.
     """
-    rows = (docs.where(F.length("text").between(1, most_characters)).select("text")
+    # A few times as many rows as needed pass the first test, whatever the number of documents.
+    share = min(1.0, 20 * most_documents / max(docs.count(), 1))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    rows = (docs.where(chosen & F.length("text").between(1, most_characters)).select("text")
             .orderBy(F.xxhash64("text"), "text").limit(most_documents).collect())
     samples = [np.append(np.frombuffer(ids, "<u4"), end_id).astype(id_type).tobytes()
                for ids in encoder(vocabulary).encode([row.text for row in rows])]

@@ -6,21 +6,20 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotplan.llm.batches import documents, filter_rows, in_slices, labels
+from slotplan.llm.batches import documents, filter_rows, in_slices, kept_alone, labels
 from slotplan.session import ensure_checkpoint_dir
 
 WORDS = re.compile(r"\w+")
 STEM_LENGTHS = (5, 7)
 NEIGHBOURS = 15
 BLOCK = 64
-MOST_VECTORS_KEPT = 100_000
+MOST_VECTORS_KEPT = 30_000
 
 
 def terms_of_word(word: str) -> list[str]:
@@ -197,7 +196,7 @@ def learn_toxicity(docs: DataFrame, marks: DataFrame, most_examples: int = 3000,
     return tuple(names), tuple(idf), tuple((x.doc_id, x.label, tuple(sorted(x.counts.items())), x.others) for x in examples), prior
 
 
-@lru_cache(maxsize=2)
+@kept_alone
 def index_of(terms: Iterable[str], idf: Iterable[float], examples: Iterable[tuple], prior: float) -> Neighbours:
     """One index for each Python process."""
     return Neighbours(list(terms), list(idf), [(a, b, dict(c), d) for a, b, c, d in examples], prior)

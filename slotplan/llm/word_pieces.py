@@ -5,13 +5,12 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterable
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotplan.llm.batches import documents, in_slices
+from slotplan.llm.batches import documents, in_slices, kept_alone
 from slotplan.llm.encoding import MOST_WORDS_KEPT, tokenizer_file
 
 WORDS = re.compile(r"\w+|[^\w\s]")
@@ -95,7 +94,7 @@ def pieces_of_model(path: str) -> tuple[list[str], list[str]]:
     return [piece[1:] for piece in pieces if piece[0] == "▁"] + [piece for piece in later if len(piece) == 1], later
 
 
-@lru_cache(maxsize=4)
+@kept_alone
 def piece_counter(first: tuple[str, ...], later: tuple[str, ...]) -> PieceCounter:
     """One automaton for each Python process and vocabulary."""
     return PieceCounter(first, later)
