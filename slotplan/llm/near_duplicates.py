@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from slotplan.llm.batches import documents, in_slices, text_bytes
 from slotplan.llm.components import connected_components
-from slotplan.llm.encoding import MOST_WORDS_KEPT
 from slotplan.session import run_dir
 
 BANDS = 20
@@ -25,6 +24,7 @@ MINIMA = 6
 PERCENT = 80
 SHINGLES_AT_ONCE = 2048
 SKETCH_BITS = 11
+MOST_WORDS_KEPT = 300_000
 SKETCH = (1 << SKETCH_BITS) // 64  # 64-bit numbers in a bitmap
 MULTIPLIERS, MASKS = np.random.default_rng(20).integers(0, 1 << 63, (2, 2 * BANDS * MINIMA, 1), np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
