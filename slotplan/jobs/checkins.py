@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotplan.plans import checkins as plans
+from slotplan.plans import delays
+from slotplan.session import run_dir
 from slotplan.sources import tables
 
 START = "2021-08-25"
@@ -71,6 +73,19 @@ def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return plans.delay_quantiles(tables.checkins(spark, root))
 
 
+def home_city_at_vaccination(spark: SparkSession, root: str) -> DataFrame:
+    """The city in which each vaccinated employee was living at that moment."""
+    return plans.home_city_at_vaccination(tables.checkins(spark, root), tables.roster_changes(spark, root), tables.employees(spark, root))
+
+
+def delay_quantiles_for_dates(spark: SparkSession, root: str) -> DataFrame:
+    """How late each site's messages arrived over the whole drive, one winter and one week,
+    answered from stored daily summaries."""
+    path = run_dir(spark, "delay-summaries")
+    delays.write_delay_summaries(tables.checkins(spark, root), path)
+    return delays.delay_quantiles(spark, path, [("2021-08-25", "2023-01-06"), ("2021-12-01", "2022-02-28"), ("2022-07-04", "2022-07-10")])
+
+
 def global_row_index(spark: SparkSession, root: str) -> DataFrame:
     """Every check-in row numbered 1..n in event order."""
     return plans.number_messages(tables.checkins(spark, root))
@@ -187,3 +202,15 @@ SELECT checkin_id, city, row_in_city, batch,
     SELECT checkin_id, city, row_number() OVER (PARTITION BY city ORDER BY event_time, checkin_id) AS row_in_city
     FROM checkins))
 """
+
+HOME_CITY_AT_VACCINATION_SQL = """
+WITH v AS (SELECT DISTINCT ON (checkin_id) checkin_id, emp_id, event_time, city AS site_city FROM checkins WHERE status = 'vaccinated'),
+c AS (
+  SELECT v.checkin_id, arg_max({'op': op, 'city': r.city}, (changed_at, change_id)) AS change
+  FROM v JOIN roster_changes r ON v.emp_id = r.emp_id AND changed_at <= event_time GROUP BY v.checkin_id),
+e AS (SELECT emp_id, min(city) AS city FROM employees GROUP BY emp_id HAVING count(DISTINCT city) = 1)
+SELECT v.*, CASE WHEN change IS NULL THEN e.city WHEN change.op <> 'delete' THEN change.city END AS home_city,
+       CASE WHEN change.op = 'delete' THEN 'left' WHEN change IS NOT NULL THEN 'change'
+            WHEN e.city IS NOT NULL THEN 'roster' ELSE 'unclear' END AS basis
+FROM v LEFT JOIN c USING (checkin_id) LEFT JOIN e USING (emp_id)
+"""

@@ -17,6 +17,7 @@ from slotplan.functions.dates import (
     as_date, batch_day, batch_number, date_span, format_day, int_div, span_label, utc_day,
 )
 from slotplan.functions.text import fold_key
+from slotplan.operators.asof import asof_join
 from slotplan.operators.indexing import global_row_index, group_row_index
 from slotplan.operators.ranking import rank_desc
 
@@ -157,3 +158,23 @@ def city_batch_days(checkins: DataFrame, start: dt.date | str = "2021-08-25", ca
     """Batch numbers with the day text of each batch counted from ``start``."""
     start = as_date(start)
     return city_batches(checkins, capacity).withColumn("slot_text", format_day(batch_day(start, "batch")))
+
+
+def home_city_at_vaccination(checkins: DataFrame, changes: DataFrame, employees: DataFrame) -> DataFrame:
+    """Where each vaccinated employee was living, by the roster as it stood at that moment.
+
+    The latest roster change up to the vaccination decides (``basis`` 'change', or 'left' after
+    a deletion). Without one, the exported roster does if all its rows of the employee name one
+    city ('roster'); otherwise the city stays NULL ('unclear').
+    """
+    visits = distinct_messages(checkins.where(F.col("status") == VACCINATED)).select(
+        "checkin_id", "emp_id", "event_time", F.col("city").alias("site_city"))
+    moves = changes.select("emp_id", "changed_at", "change_id", "op", "city")
+    exported = employees.groupBy("emp_id").agg(F.min("city").alias("_least"), F.max("city").alias("_most"))
+    known = asof_join(visits, moves, "emp_id", "event_time", "changed_at", "change_id", "_change").join(exported, "emp_id", "left")
+    changed, one_city = F.col("_change").isNotNull(), F.col("_least") == F.col("_most")
+    left = F.col("_change.op") == "delete"
+    return known.select(
+        "checkin_id", "emp_id", "event_time", "site_city",
+        F.when(changed, F.when(~left, F.col("_change.city"))).when(one_city, F.col("_least")).alias("home_city"),
+        F.when(left, "left").when(changed, "change").when(one_city, "roster").otherwise("unclear").alias("basis"))
