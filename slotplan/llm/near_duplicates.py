@@ -131,7 +131,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     Equal sets are merged first. Within a table key, each document is compared with the
     smallest and the largest id, not with all others. Where a key still joins separate
     components, small bitmaps of the sets show for further pairs how many shingles one has
-    alone at least, and only pairs with room for a link are compared in full.
+    alone at least. Only pairs with room for a link are compared in full, and each only once.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
@@ -146,11 +146,11 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     nodes = written(nodes, "nodes")
 
     # A pair of band hashes can only be shared where the first one is, so others need no key.
-    half_keys = nodes.select("node", F.explode("first").alias("half"))
+    half_keys = nodes.select("node", F.posexplode("first").alias("i", "half"))
     shared = half_keys.groupBy("half").count().where("count > 1").select("half")
     keys = (half_keys.join(shared, "half").join(nodes.select("node", "second"), "node")
-            .select("node", "half", F.explode("second").alias("other"))
-            .select("node", F.xxhash64("half", "other").alias("key")))
+            .select("node", "half", "i", F.posexplode("second").alias("j", "other"))
+            .select("node", "i", "j", F.xxhash64("half", "other").alias("key")))
     keys = written(keys, "keys")
     ends = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     tables = written(keys.join(ends, "key"), "tables")
@@ -164,18 +164,22 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
 
     # Keys that still hold several components.
     component = F.coalesce("component", "node").alias("component")
-    labelled = tables.select("key", "node").join(found, "node", "left").select("key", "node", component)
+    labelled = tables.join(found, "node", "left").select("key", "node", "i", "j", component)
     apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     shapes = sets.select("node", F.size("shingles").alias("size"), *(F.get("sketch", F.lit(i)).alias(f"bits{i}") for i in range(SKETCH)))
     open_keys = labelled.join(apart.select("key"), "key").distinct()
     largest = (open_keys.groupBy("key", "component").count()
                .groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    members = written(open_keys.join(shapes, "node").join(largest, "key"), "members")
+    # The band hashes before the key's own tell whether two documents meet in an earlier table.
+    bands = nodes.select("node", "first", "second")
+    earlier = {name: F.slice(name, F.lit(1), F.col(at)) for name, at in (("first", "i"), ("second", "j"))}
+    members = written(open_keys.join(shapes, "node").join(largest, "key").join(bands, "node").withColumns(earlier), "members")
     # A pair of two components has a member outside the key's largest one. With g shingles in
     # x only and h in y only, |x| - g are common and |x| + h are in either.
     x, y = members.where("component <> largest").alias("x"), members.alias("y")
     only = lambda one, other: sum(F.bit_count(F.col(f"{one}.bits{i}").bitwiseAND(F.bitwise_not(f"{other}.bits{i}"))) for i in range(SKETCH))
     rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+                   & ~F.arrays_overlap("x.first", "y.first") & ~F.arrays_overlap("x.second", "y.second")
                    & (100 * only("x", "y") + PERCENT * only("y", "x") <= (100 - PERCENT) * F.col("x.size")))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     links = confirmed(rest, sets).union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
