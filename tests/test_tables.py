@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -37,11 +38,12 @@ def test_campaign_run_restarts_without_rewriting(spark, small, scratch):
     out = os.path.join(scratch, "run")
     first = campaigns.run_campaigns(emp, plan, out)
     helpers.assert_same(first, small, campaigns.CAMPAIGN_BATCH_RUN_SQL)
-    folders = sorted(os.listdir(os.path.join(out, "reports")))
-    stamps = {f: os.path.getmtime(os.path.join(out, "reports", f, "_SUCCESS")) for f in folders if f.startswith("campaign_id=")}
+    written = lambda: {path: os.path.getmtime(path) for path in glob.glob(os.path.join(out, "reports", "campaign_id=*", "*"))}
+    stamps = written()
+    assert stamps
     again = campaigns.run_campaigns(emp, plan, out)
     helpers.assert_same(again, small, campaigns.CAMPAIGN_BATCH_RUN_SQL)
-    assert {f: os.path.getmtime(os.path.join(out, "reports", f, "_SUCCESS")) for f in stamps} == stamps
+    assert written() == stamps
     rejected = {r.campaign_id: r.reason for r in spark.read.parquet(os.path.join(out, "rejected")).collect()}
     assert sorted(set(rejected.values())) == ["bad_capacity", "bad_start"]
 
