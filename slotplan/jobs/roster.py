@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotplan.operators.sketches import heavy_hitters
-from slotplan.plans import reports, roster
+from slotplan.plans import people, reports, roster
 from slotplan.session import run_dir
 from slotplan.sources import tables
 from slotplan.sources.roster_table import RosterTable
+from slotplan.sources.roster_versions import RosterVersions
 
 START = "2021-08-25"
 CAPACITY = 100
@@ -95,6 +96,19 @@ def roster_upsert(spark: SparkSession, root: str) -> DataFrame:
     return table.current()
 
 
+def people_with_several_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Employee ids that belong to one person, found despite typing errors."""
+    return people.people_with_several_ids(tables.employees(spark, root))
+
+
+def roster_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Head count of every city in every monthly version of the roster."""
+    versions = RosterVersions(spark, f"{run_dir(spark, 'roster_versions')}/roster")
+    versions.start(tables.employees(spark, root))
+    versions.add_months(tables.roster_changes(spark, root))
+    return versions.populations()
+
+
 def current_roster_serial_report(spark: SparkSession, root: str) -> DataFrame:
     """Serial report re-planned on the roster after the change feed is applied."""
     current = roster.upsert(tables.employees(spark, root), tables.roster_changes(spark, root))
@@ -163,6 +177,20 @@ cur AS (
 
 ROSTER_UPSERT_SQL = _DECIDING + "SELECT * FROM cur\n"
 
+# In each version, an employee's last change up to its month decides.
+ROSTER_VERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT *, CAST(date_trunc('month', timezone('UTC', changed_at)) AS DATE) AS month FROM roster_changes),
+v AS (SELECT month, row_number() OVER (ORDER BY month) AS version FROM (SELECT DISTINCT month FROM c)
+      UNION ALL SELECT NULL, 0),
+d AS (SELECT v.version, c.emp_id, c.op, c.city FROM v JOIN c ON c.month <= v.month
+      QUALIFY row_number() OVER (PARTITION BY v.version, c.emp_id ORDER BY changed_at DESC, change_id DESC) = 1),
+r AS (SELECT version, city FROM d WHERE op <> 'delete'
+      UNION ALL
+      SELECT v.version, e.city FROM v CROSS JOIN employees e
+      WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.version = v.version AND d.emp_id = e.emp_id))
+SELECT version, month, city, count(*) AS population FROM r JOIN v USING (version) GROUP BY ALL
+"""
+
 CURRENT_ROSTER_SERIAL_REPORT_SQL = _DECIDING + """,
 dens AS (SELECT city, rank() OVER (ORDER BY count(*) DESC) AS sequence FROM cur GROUP BY city),
 slots AS (
