@@ -1,38 +1,35 @@
-"""The roster as a Parquet table that change batches are merged into in place.
+"""The roster as a Parquet table that batches of changes are merged into.
 
-Layout under the table folder:
+Rows are dealt to buckets by employee id. A merge reads only the buckets its changes touch and
+writes them anew, beside the old ones. A small list of where each bucket now lies is written
+last. Readers follow the newest complete list, so a stop in mid-write leaves the table as it was.
 
-* ``rows/bucket=B/`` -- roster rows of the ids hashing to bucket B, plus one tombstone
-  row per deleted id (``_op = 'delete'``) so an emptied bucket is still rewritten;
-* ``applied/bucket=B/`` -- per id, the deciding change applied so far.
+Each changed employee keeps the time and id of the change applied last, deleted ones in a row of
+their own that readers don't see. Only a newer change replaces it, so redelivered and late
+messages are harmless and merging the same batch twice changes nothing.
 
-A merge recomputes only the buckets its changes touch and replaces exactly those
-partitions (dynamic partition overwrite). A change is applied only when it is newer,
-by (changed_at, change_id), than the one already applied, so redelivered and late
-messages are harmless and merging the same batch twice changes nothing. Staged
-results are checkpointed to the shared folder before they overwrite the partitions
-they were read from.
+Folders named in no list that is still needed can be deleted while no job uses the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotplan.plans.roster import latest_changes
-from slotplan.session import ensure_checkpoint_dir
-from slotplan.sources.tables import CURRENT_ROSTER_COLUMNS, ROSTER_TEXT_COLUMNS
+from slotplan.sources.tables import CURRENT_ROSTER_COLUMNS, ROSTER_TEXT_COLUMNS, complete_folders
 
 DEFAULT_BUCKETS = 16
 
 _ROWS_SCHEMA = T.StructType(
     [T.StructField("emp_id", T.LongType(), False)]
     + [T.StructField(c, T.StringType(), True) for c in ROSTER_TEXT_COLUMNS]
-    + [T.StructField("_op", T.StringType(), True), T.StructField("bucket", T.IntegerType(), True)])
-_APPLIED_SCHEMA = T.StructType([
-    T.StructField("emp_id", T.LongType(), False), T.StructField("changed_at", T.TimestampType(), True),
-    T.StructField("change_id", T.LongType(), True), T.StructField("bucket", T.IntegerType(), True)])
+    + [T.StructField("op", T.StringType(), True), T.StructField("changed_at", T.TimestampType(), True),
+       T.StructField("change_id", T.LongType(), True), T.StructField("bucket", T.IntegerType(), True)])
+_PLACES = "bucket int, written string, buckets int"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,81 +40,70 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class RosterTable:
-    """A roster table at ``path`` that change feeds are merged into."""
+    """A roster table at ``path`` that change feeds are merged into, by one job at a time."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.rows_path = f"{self.path}/rows"
-        self.applied_path = f"{self.path}/applied"
-        self.meta_path = f"{self.path}/meta"
-        stored = self._stored_buckets()
+        places = self._places()
+        stored = places[0].buckets if places else None
         if stored is not None and buckets is not None and int(buckets) != stored:
             raise ValueError(f"table at {self.path} has {stored} buckets, not {buckets}")
-        if stored is not None:
-            self.buckets = stored
-        else:
-            # New tables get as many buckets as the session has shuffle partitions, which
-            # whoever runs the job sizes for the data; the count is stored with the table.
-            configured = int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
-            self.buckets = int(buckets or max(configured, 1))
-
-    def _stored_buckets(self) -> int | None:
-        """The bucket count the table was created with (one value read from its metadata)."""
-        if not _exists(self.spark, f"{self.meta_path}/_SUCCESS"):
-            return None
-        return int(self.spark.read.parquet(self.meta_path).first()["buckets"])
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("emp_id"), F.lit(self.buckets)).cast("int")
+        # New tables get as many buckets as the session has shuffle partitions, which
+        # whoever runs the job sizes for the data; the count is stored with the table.
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
+        self.buckets = stored or int(buckets or max(configured, 1))
+
+    def _places(self) -> list:
+        """Where each bucket lies now: one row per bucket that has ever held rows."""
+        lists = complete_folders(self.spark, f"{self.path}/places")
+        return self.spark.read.schema(_PLACES).parquet(lists[-1]).collect() if lists else []
 
     def exists(self) -> bool:
-        return _exists(self.spark, f"{self.rows_path}/_SUCCESS")
+        return bool(complete_folders(self.spark, f"{self.path}/places"))
+
+    def _rows(self, touched: set[int] | None = None) -> DataFrame:
+        """Stored rows, of the ``touched`` buckets only if given."""
+        folders = [f"{self.path}/rows/written={place.written}/bucket={place.bucket}" for place in self._places()
+                   if place.written and (touched is None or place.bucket in touched)]
+        if not folders:
+            return self.spark.createDataFrame([], _ROWS_SCHEMA)
+        return (self.spark.read.schema(_ROWS_SCHEMA).option("basePath", f"{self.path}/rows").parquet(*folders)
+                .select(*_ROWS_SCHEMA.fieldNames()))
+
+    def _replace(self, rows: DataFrame, kept: list) -> None:
+        """Write the buckets in ``rows``, then switch to them; the ``kept`` ones stay in their places."""
+        written = uuid.uuid4().hex
+        target = f"{self.path}/rows/written={written}"
+        bucket = F.pmod(F.xxhash64("emp_id"), F.lit(self.buckets)).cast("int")
+        rows.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(target)
+        new = [(row.bucket, written, self.buckets)
+               for row in self.spark.read.schema(_ROWS_SCHEMA).parquet(target).select("bucket").distinct().collect()]
+        places = new + [(place.bucket, place.written, self.buckets) for place in kept]
+        number = len(complete_folders(self.spark, f"{self.path}/places"))
+        # An empty table still has to remember its number of buckets.
+        (self.spark.createDataFrame(places or [(None, None, self.buckets)], _PLACES).coalesce(1)
+         .write.parquet(f"{self.path}/places/{number:012d}-{written}"))
 
     def seed(self, roster: DataFrame) -> "RosterTable":
         """Replace the table with ``roster`` (emp_id and the twelve text columns)."""
-        rows = roster.select(*CURRENT_ROSTER_COLUMNS).withColumn("_op", F.lit(None).cast("string"))
-        (rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(self.rows_path))
-        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(self.meta_path)
-        empty = self.spark.createDataFrame([], _APPLIED_SCHEMA)
-        (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("bucket").parquet(self.applied_path))
+        self._replace(roster.select(*CURRENT_ROSTER_COLUMNS, F.lit(None).cast("string").alias("op"),
+                                    F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id")), [])
         return self
 
-    def _rows(self) -> DataFrame:
-        return self.spark.read.schema(_ROWS_SCHEMA).parquet(self.rows_path)
-
-    def _applied(self) -> DataFrame:
-        return self.spark.read.schema(_APPLIED_SCHEMA).parquet(self.applied_path)
-
     def current(self) -> DataFrame:
         """The roster as it stands: emp_id and the twelve text columns."""
-        return self._rows().where(F.col("_op").isNull() | (F.col("_op") != "delete")).select(*CURRENT_ROSTER_COLUMNS)
+        return self._rows().where(F.col("op").isNull() | (F.col("op") != "delete")).select(*CURRENT_ROSTER_COLUMNS)
 
     def merge(self, changes: DataFrame) -> None:
         """Merge a batch of change messages (roster_changes columns) into the table."""
-        deciding = latest_changes(changes).withColumn("bucket", self._bucket())
-        applied = self._applied().select("emp_id", F.struct("changed_at", "change_id").alias("_seen"))
-        newer = (deciding.join(applied, "emp_id", "left")
-                 .where(F.col("_seen").isNull() | (F.struct("changed_at", "change_id") > F.col("_seen")))
-                 .drop("_seen"))
-        ensure_checkpoint_dir(self.spark)
-        winners = newer.checkpoint(eager=True)
-        touched = winners.select("bucket").distinct()
-
-        rows = self._rows().join(touched, "bucket", "left_semi")
-        kept = rows.join(winners.select("emp_id"), "emp_id", "left_anti")
-        images = winners.select(*CURRENT_ROSTER_COLUMNS, F.when(F.col("op") == "delete", F.lit("delete")).alias("_op"),
-                                "bucket")
-        new_rows = kept.select(*CURRENT_ROSTER_COLUMNS, "_op", "bucket").unionByName(images).checkpoint(eager=True)
-
-        old_applied = self._applied().join(touched, "bucket", "left_semi")
-        new_applied = (old_applied.join(winners.select("emp_id"), "emp_id", "left_anti")
-                       .unionByName(winners.select("emp_id", "changed_at", "change_id", "bucket"))
-                       .checkpoint(eager=True))
-
-        (new_rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.rows_path))
-        (new_applied.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.applied_path))
+        bucket = F.pmod(F.xxhash64("emp_id"), F.lit(self.buckets)).cast("int")
+        # At most one value per bucket.
+        touched = {row.bucket for row in changes.select(bucket.alias("bucket")).distinct().collect()}
+        if not touched:
+            return
+        stored = self._rows(touched).drop("bucket")
+        applied = stored.where("change_id IS NOT NULL")
+        images = latest_changes(changes.select(*applied.columns).unionByName(applied)).select(*stored.columns)
+        untouched = stored.where("change_id IS NULL").join(images.select("emp_id"), "emp_id", "left_anti")
+        self._replace(untouched.unionByName(images), [place for place in self._places() if place.written and place.bucket not in touched])

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from slotplan.functions.dates import utc_day
 from slotplan.plans.roster import apply_changes, latest_changes
-from slotplan.sources.tables import CURRENT_ROSTER_COLUMNS, ROSTER_CHANGES_SCHEMA, ROSTER_TEXT_COLUMNS
+from slotplan.sources.tables import CURRENT_ROSTER_COLUMNS, ROSTER_CHANGES_SCHEMA, ROSTER_TEXT_COLUMNS, complete_folders
 
 _START_SCHEMA = T.StructType([T.StructField("emp_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in ROSTER_TEXT_COLUMNS])
 _CHANGES_SCHEMA = T.StructType([*ROSTER_CHANGES_SCHEMA.fields, T.StructField("month", T.DateType()), T.StructField("version", T.LongType())])
@@ -30,25 +30,19 @@ class RosterVersions:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _complete(self, part: str) -> list[str]:
-        """Folders of finished writes."""
-        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{part}/*/_SUCCESS")
-        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-        return sorted(file.getPath().getParent().toString() for file in files or [])
-
     def _write(self, rows: DataFrame, part: str) -> None:
         rows.write.parquet(f"{self.path}/{part}/{uuid.uuid4().hex}")
 
     def _start(self) -> DataFrame:
-        return self.spark.read.schema(_START_SCHEMA).parquet(*self._complete("start"))
+        return self.spark.read.schema(_START_SCHEMA).parquet(*complete_folders(self.spark, f"{self.path}/start"))
 
     def _changes(self) -> DataFrame:
-        folders = self._complete("changes")
+        folders = complete_folders(self.spark, f"{self.path}/changes")
         return self.spark.read.schema(_CHANGES_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], _CHANGES_SCHEMA)
 
     def start(self, roster: DataFrame) -> None:
         """Store ``roster`` as version 0, unless there is one already."""
-        if not self._complete("start"):
+        if not complete_folders(self.spark, f"{self.path}/start"):
             self._write(roster.select(*CURRENT_ROSTER_COLUMNS), "start")
 
     def add_months(self, changes: DataFrame) -> None:

@@ -109,6 +109,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Folders under ``parent``, by name, whose write Spark has marked as complete."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    marks = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(mark.getPath().getParent().toString() for mark in marks or [])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the Parquet folder ``root``.
 

@@ -46,7 +46,7 @@ def test_stopped_write_counts_for_nothing(spark, small, stored):
     # A made-up leftover: rows without the mark of a finished write.
     left = os.path.join(stored.path, "changes", "stopped")
     stored.add_months(changes.where("changed_at < '2022-03-01'"))
-    spark.read.parquet(*stored._complete("changes")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
+    spark.read.parquet(*tables.complete_folders(spark, f"{stored.path}/changes")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
     assert not os.path.exists(os.path.join(left, "_SUCCESS"))
     stored.add_months(changes)
     helpers.assert_same(stored.populations(), small, roster.ROSTER_VERSIONS_SQL)

@@ -25,6 +25,25 @@ def test_merge_is_idempotent_and_ignores_older_changes(spark, small, scratch):
     helpers.assert_same(table.current(), small, roster.ROSTER_UPSERT_SQL)
 
 
+def test_merge_reads_touched_buckets_and_survives_a_stop(spark, small, scratch):
+    changes = tables.roster_changes(spark, small)
+    table = RosterTable(spark, os.path.join(scratch, "roster"), buckets=8).seed(tables.employees(spark, small))
+    table.merge(changes.where("change_id % 2 = 0"))
+    before, places = helpers.rows_of(table.current()), {p.bucket: p.written for p in table._places()}
+
+    # A write that fails half-way: its rows can't all be computed.
+    broken = changes.withColumn("city", F.when(F.col("change_id") % 50 == 1, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("city")))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.merge(broken)
+    assert helpers.rows_of(RosterTable(spark, table.path).current()) == before
+
+    one = changes.where("change_id % 2 = 1").orderBy("change_id").limit(1)
+    table.merge(one)
+    assert sum(places[p.bucket] != p.written for p in table._places()) == 1
+    table.merge(changes)
+    helpers.assert_same(table.current(), small, roster.ROSTER_UPSERT_SQL)
+
+
 def test_reopened_table_keeps_its_buckets(spark, small, scratch):
     path = os.path.join(scratch, "roster")
     RosterTable(spark, path, buckets=5).seed(tables.employees(spark, small))
