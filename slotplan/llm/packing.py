@@ -52,6 +52,14 @@ class Packer:
         self.open[level + size].append(window)
         return None
 
+    def pairs(self) -> Iterator[list]:
+        """Full windows, each joined from two open ones whose fill levels add up to the length."""
+        for level in range(1, self.length // 2 + 1):
+            low, high = self.open[level], self.open[self.length - level]
+            while low and high and (low is not high or len(low) > 1):
+                yield high.pop() + low.pop()
+        self.levels[:] = [len(self.open[level]) for level in range(self.length + 1)]
+
     def rest(self) -> Iterator[object]:
         """The pieces of windows still open, fullest first."""
         for level in sorted(self.open, reverse=True):
@@ -64,8 +72,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
 
     A document is its ids and ``end_id``; a missing or empty text gives that id alone. Whole
     sequences are cut off long documents first, and what remains is packed by
-    :class:`Packer`. The windows a task still has open at its end are joined and cut anew, so
-    that each task leaves one sequence with padding at most. ``start`` counts the document's
+    :class:`Packer`. Of the windows a task still has open at its end, those that fill each other
+    are joined. Only the others are cut anew, so that each task leaves one sequence with padding
+    at most. ``start`` counts the document's
     ids before the piece and ``offset`` those of the sequence; ``ids`` are little-endian
     unsigned 32-bit integers. Rows that repeat an id are separate documents.
 
@@ -104,6 +113,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
                     add(full)
             if rows:
                 yield taken()
+        for window in packer.pairs():
+            add(window)
         pieces, room = [], length
         for doc_id, start, total, ids in packer.rest():
             while ids:
