@@ -31,15 +31,15 @@ def terms(text: Column) -> Column:
 def lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.1) -> Column:
     """The terms with an inverse document frequency in a band, as a bitmap.
 
-    The band holds terms found in ``least_share`` to ``most_share`` of all texts. Terms are
-    counted in 2^20 slots by their hash, so the lexicon takes 128 KB however many terms there
-    are. A document adds a few hundred terms to a million slots, so rare terms that share a
-    slot stay below the band at any number of documents.
+    The band holds terms found in ``least_share`` to ``most_share`` of all texts. Each term is
+    counted by itself. Only those in the band are then marked in 2^20 slots by their hash, so the
+    lexicon takes 128 KB. A term outside the band is taken for one inside if they share a slot,
+    which is as likely as the share of slots that the band fills.
     """
-    slots = F.array_distinct(F.transform(terms(F.col("text")), lambda x: x.bitwiseAND((1 << SLOT_BITS) - 1)))
-    found = docs.select(F.explode(slots).alias("slot")).groupBy("slot").count()
+    found = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     total = docs.count()
     bits = (found.where(F.col("count").between(math.ceil(least_share * total), max(most_share * total, 1)))
+            .withColumn("slot", F.col("term").bitwiseAND((1 << SLOT_BITS) - 1))
             .groupBy(F.shiftright("slot", 6).alias("place"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")))
     by_place = dict(bits.collect())
