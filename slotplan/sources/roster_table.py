@@ -1,12 +1,14 @@
 """The roster as a Parquet table that batches of changes are merged into.
 
-Rows are dealt to buckets by employee id. A merge reads only the buckets its changes touch and
-writes them anew, beside the old ones. A small list of where each bucket now lies is written
-last. Readers follow the newest complete list, so a stop in mid-write leaves the table as it was.
+The rows that the table starts with are written once. Changes lie beside them, one row for each
+changed employee, dealt to buckets by employee id. A merge reads only the buckets that its
+changes touch and writes them anew, beside the old ones, so it costs no more than the changes do,
+however large the roster is. A small list of where each part now lies is written last. Readers
+follow the newest complete list, so a stop in mid-write leaves the table as it was.
 
-Each changed employee keeps the time and id of the change applied last, deleted ones in a row of
-their own that readers don't see. Only a newer change replaces it, so redelivered and late
-messages are harmless and merging the same batch twice changes nothing.
+Each changed employee keeps the time and id of the change applied last, deleted ones too. Only a
+newer change replaces it, so redelivered and late messages are harmless and merging the same
+batch twice changes nothing.
 
 Folders named in no list that is still needed can be deleted while no job uses the table.
 """
@@ -19,16 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotplan.plans.roster import latest_changes
+from slotplan.plans.roster import apply_changes, latest_changes
 from slotplan.sources.tables import CURRENT_ROSTER_COLUMNS, ROSTER_TEXT_COLUMNS, complete_folders
 
 DEFAULT_BUCKETS = 16
 
-_ROWS_SCHEMA = T.StructType(
-    [T.StructField("emp_id", T.LongType(), False)]
-    + [T.StructField(c, T.StringType(), True) for c in ROSTER_TEXT_COLUMNS]
-    + [T.StructField("op", T.StringType(), True), T.StructField("changed_at", T.TimestampType(), True),
-       T.StructField("change_id", T.LongType(), True), T.StructField("bucket", T.IntegerType(), True)])
+START = -1  # stands for the bucket in the place of the rows that the table started with
+
+_START_SCHEMA = T.StructType([T.StructField("emp_id", T.LongType(), False)]
+                             + [T.StructField(c, T.StringType(), True) for c in ROSTER_TEXT_COLUMNS])
+_CHANGES_SCHEMA = T.StructType(
+    [*_START_SCHEMA.fields, T.StructField("op", T.StringType(), True), T.StructField("changed_at", T.TimestampType(), True),
+     T.StructField("change_id", T.LongType(), True), T.StructField("bucket", T.IntegerType(), True)])
 _PLACES = "bucket int, written string, buckets int"
 
 
@@ -55,45 +59,44 @@ class RosterTable:
         self.buckets = stored or int(buckets or max(configured, 1))
 
     def _places(self) -> list:
-        """Where each bucket lies now: one row per bucket that has ever held rows."""
+        """Where each part lies now: the starting rows and each bucket that has ever held changes."""
         lists = complete_folders(self.spark, f"{self.path}/places")
         return self.spark.read.schema(_PLACES).parquet(lists[-1]).collect() if lists else []
 
     def exists(self) -> bool:
         return bool(complete_folders(self.spark, f"{self.path}/places"))
 
-    def _rows(self, touched: set[int] | None = None) -> DataFrame:
-        """Stored rows, of the ``touched`` buckets only if given."""
-        folders = [f"{self.path}/rows/written={place.written}/bucket={place.bucket}" for place in self._places()
-                   if place.written and (touched is None or place.bucket in touched)]
+    def _start(self, places: list) -> DataFrame:
+        """The rows that the table started with."""
+        folders = [f"{self.path}/start/{place.written}" for place in places if place.bucket == START]
+        return self.spark.read.schema(_START_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], _START_SCHEMA)
+
+    def _changes(self, places: list) -> DataFrame:
+        """The change applied last to each changed employee, from the buckets in ``places``."""
+        folders = [f"{self.path}/changes/written={place.written}/bucket={place.bucket}" for place in places
+                   if place.written and place.bucket != START]
         if not folders:
-            return self.spark.createDataFrame([], _ROWS_SCHEMA)
-        return (self.spark.read.schema(_ROWS_SCHEMA).option("basePath", f"{self.path}/rows").parquet(*folders)
-                .select(*_ROWS_SCHEMA.fieldNames()))
+            return self.spark.createDataFrame([], _CHANGES_SCHEMA).drop("bucket")
+        return (self.spark.read.schema(_CHANGES_SCHEMA).option("basePath", f"{self.path}/changes").parquet(*folders)
+                .select(*_CHANGES_SCHEMA.fieldNames()).drop("bucket"))
 
-    def _replace(self, rows: DataFrame, kept: list) -> None:
-        """Write the buckets in ``rows``, then switch to them; the ``kept`` ones stay in their places."""
-        written = uuid.uuid4().hex
-        target = f"{self.path}/rows/written={written}"
-        bucket = F.pmod(F.xxhash64("emp_id"), F.lit(self.buckets)).cast("int")
-        rows.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(target)
-        new = [(row.bucket, written, self.buckets)
-               for row in self.spark.read.schema(_ROWS_SCHEMA).parquet(target).select("bucket").distinct().collect()]
-        places = new + [(place.bucket, place.written, self.buckets) for place in kept]
+    def _switch(self, places: list[tuple]) -> None:
+        """Make ``places`` (bucket, folder) the table."""
         number = len(complete_folders(self.spark, f"{self.path}/places"))
-        # An empty table still has to remember its number of buckets.
-        (self.spark.createDataFrame(places or [(None, None, self.buckets)], _PLACES).coalesce(1)
-         .write.parquet(f"{self.path}/places/{number:012d}-{written}"))
+        (self.spark.createDataFrame([(*place, self.buckets) for place in places], _PLACES).coalesce(1)
+         .write.parquet(f"{self.path}/places/{number:012d}-{uuid.uuid4().hex}"))
 
     def seed(self, roster: DataFrame) -> "RosterTable":
         """Replace the table with ``roster`` (emp_id and the twelve text columns)."""
-        self._replace(roster.select(*CURRENT_ROSTER_COLUMNS, F.lit(None).cast("string").alias("op"),
-                                    F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id")), [])
+        written = uuid.uuid4().hex
+        roster.select(*CURRENT_ROSTER_COLUMNS).write.parquet(f"{self.path}/start/{written}")
+        self._switch([(START, written)])
         return self
 
     def current(self) -> DataFrame:
         """The roster as it stands: emp_id and the twelve text columns."""
-        return self._rows().where(F.col("op").isNull() | (F.col("op") != "delete")).select(*CURRENT_ROSTER_COLUMNS)
+        places = self._places()
+        return apply_changes(self._start(places), self._changes(places))
 
     def merge(self, changes: DataFrame) -> None:
         """Merge a batch of change messages (roster_changes columns) into the table."""
@@ -102,8 +105,10 @@ class RosterTable:
         touched = {row.bucket for row in changes.select(bucket.alias("bucket")).distinct().collect()}
         if not touched:
             return
-        stored = self._rows(touched).drop("bucket")
-        applied = stored.where("change_id IS NOT NULL")
-        images = latest_changes(changes.select(*applied.columns).unionByName(applied)).select(*stored.columns)
-        untouched = stored.where("change_id IS NULL").join(images.select("emp_id"), "emp_id", "left_anti")
-        self._replace(untouched.unionByName(images), [place for place in self._places() if place.written and place.bucket not in touched])
+        places = self._places()
+        applied = self._changes([place for place in places if place.bucket in touched])
+        written = uuid.uuid4().hex
+        (latest_changes(changes.select(*applied.columns).unionByName(applied)).withColumn("bucket", bucket)
+         .repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/changes/written={written}"))
+        self._switch([(place.bucket, place.written) for place in places if place.written and place.bucket not in touched]
+                     + [(number, written) for number in touched])

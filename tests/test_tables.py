@@ -44,6 +44,17 @@ def test_merge_reads_touched_buckets_and_survives_a_stop(spark, small, scratch):
     helpers.assert_same(table.current(), small, roster.ROSTER_UPSERT_SQL)
 
 
+def test_merge_writes_no_more_than_the_changes(spark, small, scratch):
+    """Employees without changes are written once, whatever is merged later."""
+    changes = tables.roster_changes(spark, small)
+    path = os.path.join(scratch, "roster")
+    table = RosterTable(spark, path, buckets=8).seed(tables.employees(spark, small))
+    seeded = set(glob.glob(f"{path}/**/*.parquet", recursive=True))
+    table.merge(changes)
+    written = [file for file in glob.glob(f"{path}/**/*.parquet", recursive=True) if file not in seeded and "/places/" not in file]
+    assert sum(spark.read.parquet(file).count() for file in written) == changes.select("emp_id").distinct().count()
+
+
 def test_reopened_table_keeps_its_buckets(spark, small, scratch):
     path = os.path.join(scratch, "roster")
     RosterTable(spark, path, buckets=5).seed(tables.employees(spark, small))
