@@ -1,15 +1,17 @@
 """Alerts for missed appointments, from streams of appointments and check-in messages.
 
 The clock of the job is the latest arrival of a check-in message. An appointment is missed if no
-check-in for its day has arrived ``GRACE_DAYS`` after that day. Then a timer of its employee and
-campaign fires, and one alert is written. Timers and open appointments live in Spark's
-checkpointed state and alerts in its file sink, so a restart neither repeats nor loses one.
+check-in for its day has arrived ``GRACE_DAYS`` after that day. Then a timer fires, and one alert
+is written. Timers and open appointments live in Spark's checkpointed state and alerts in its file
+sink, so a restart neither repeats nor loses one. Employees share ``GROUPS`` timers, since calling
+Python for each employee takes far longer than looking through the appointments of many at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,37 +30,40 @@ DAY = 86_400_000
 # none is left out, and timers are set as much earlier. Appointments never move the clock.
 TRAIL_DAYS = 7300
 NO_DAY = -(1 << 31)
+# A checkpoint can only be used with the number of groups that it was made with.
+GROUPS = 256
 
 ALERTS = "appointment_id long, emp_id long, campaign_id long, site_id long, planned_day date, alert_time timestamp"
 _FOUND = "appointment_id long, emp_id long, campaign_id long, site_id long, day int"
-_STATE = "appointments array<long>, sites array<long>, days array<int>, answered array<int>"
+_STATE = "waiting binary, answered binary"
+_VISIT = ["emp_id", "campaign_id", "day"]
+_BOOKED = [*_VISIT, "appointment_id", "site_id"]
 
 
-def _watch(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Open appointments and answered days of one employee in one campaign; gives those now missed."""
-    ids, sites, days, answered = state.get if state.exists else ([], [], [], [])
-    waiting, answered = set(zip(ids, sites, days)), set(answered)
+def _watch(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Open appointments and answered days of a group of employees; gives those now missed."""
+    kept = state.get if state.exists else (b"", b"")
+    waiting, answered = ([np.frombuffer(rows, np.int64).reshape(-1, len(names))] for rows, names in zip(kept, (_BOOKED, _VISIT), strict=True))
     for batch in batches:
-        for booked, appointment, site, day in zip(batch["booked"], batch["appointment_id"], batch["site_id"], batch["day"]):
-            if booked:
-                waiting.add((int(appointment), int(site), int(day)))
-            else:
-                answered.add(int(day))
+        booked = batch["booked"].to_numpy(bool)
+        waiting.append(batch.loc[booked, _BOOKED].to_numpy(np.int64))
+        answered.append(batch.loc[~booked, _VISIT].to_numpy(np.int64))
+    waiting, answered = np.unique(np.concatenate(waiting), axis=0), np.unique(np.concatenate(answered), axis=0)
     clock = state.getCurrentWatermarkMs() + TRAIL_DAYS * DAY if state.getCurrentWatermarkMs() > 0 else 0
-    waiting = {entry for entry in waiting if entry[2] not in answered}
-    missed = sorted(entry for entry in waiting if (entry[2] + GRACE_DAYS + 1) * DAY <= clock)
-    waiting = sorted(waiting.difference(missed))
-    answered = sorted(day for day in answered if (day + KEPT_DAYS) * DAY > clock)
-    if waiting or answered:
-        state.update(tuple(map(list, zip(*waiting))) + (answered,) if waiting else ([], [], [], answered))
-        next_time = min([(entry[2] + GRACE_DAYS + 1) * DAY for entry in waiting] + [(day + KEPT_DAYS) * DAY for day in answered])
+    if len(waiting) and len(answered):
+        visits = np.unique(np.concatenate([answered, waiting[:, :3]]), axis=0, return_inverse=True)[1].reshape(-1)
+        waiting = waiting[~np.isin(visits[len(answered):], visits[:len(answered)])]
+    due, forgotten = (waiting[:, 2] + GRACE_DAYS + 1) * DAY, (answered[:, 2] + KEPT_DAYS) * DAY
+    missed, waiting, answered = waiting[due <= clock], waiting[due > clock], answered[forgotten > clock]
+    if len(waiting) or len(answered):
+        state.update((waiting.tobytes(), answered.tobytes()))
+        next_time = int(np.concatenate([due[due > clock], forgotten[forgotten > clock]]).min())
         # A timer fires once the watermark is past it.
         state.setTimeoutTimestamp(max(next_time - TRAIL_DAYS * DAY - 1, state.getCurrentWatermarkMs() + 1, 1))
     elif state.exists:
         state.remove()
-    if missed:
-        yield pd.DataFrame([(appointment, *key, site, day) for appointment, site, day in missed],
-                           columns=["appointment_id", "emp_id", "campaign_id", "site_id", "day"])
+    if len(missed):
+        yield pd.DataFrame(missed, columns=_BOOKED)[["appointment_id", "emp_id", "campaign_id", "site_id", "day"]].astype({"day": np.int32})
 
 
 def _alert_time(day: Column) -> Column:
@@ -81,7 +86,7 @@ def missed_appointments(appointments: DataFrame, checkins: DataFrame) -> DataFra
                            F.lit(0).cast("long").alias("site_id"),
                            F.when(answers, F.unix_date(day)).otherwise(NO_DAY).alias("day"), F.col("received_at").alias("clock"))
     found = (booked.unionByName(came).withWatermark("clock", f"{TRAIL_DAYS} days").where((F.col("day") != NO_DAY) | (F.unix_micros("clock") == NO_DAY))
-             .groupBy("emp_id", "campaign_id")
+             .withColumn("group", F.pmod(F.xxhash64("emp_id"), F.lit(GROUPS))).groupBy("group")
              .applyInPandasWithState(_watch, _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
     return (found.withColumn("planned_day", F.date_from_unix_date("day")).drop("day")
             .withColumn("alert_time", _alert_time(F.col("planned_day"))))

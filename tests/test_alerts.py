@@ -71,3 +71,19 @@ def test_edges_of_the_grace_time(spark, scratch):
     # Only a message that answers nothing moves the clock on.
     _drop(spark.createDataFrame([(6, 7, 1, "A", "NY", "S", "no_show", None, at, due + dt.timedelta(days=1))], tables.CHECKINS_SCHEMA), scratch, "came")
     assert sorted(row[1] for row in _run(spark, scratch)) == [1, 3, 4, 9]
+
+
+def test_python_runs_for_groups_not_for_each_employee(spark, scratch):
+    """Made-up appointments of many employees: the number of stored states stays bounded."""
+    day = dt.date(2022, 1, 10)
+    booked = spark.range(3 * alerts.GROUPS).selectExpr("id AS appointment_id", "id AS emp_id", "1L AS campaign_id", "1L AS site_id", "timestamp'2022-01-01' AS booked_at",
+                                                       f"date'{day}' AS planned_day")
+    _drop(booked, scratch, "booked")
+    _drop(spark.createDataFrame([(1, 5, 1, "A", "NY", "S", "vaccinated", 1, dt.datetime(2022, 1, 10, 9), dt.datetime(2022, 1, 10, 9))],
+                                tables.CHECKINS_SCHEMA), scratch, "came")
+    query = alerts.missed_appointments_stream(spark, f"{scratch}/booked", f"{scratch}/came", f"{scratch}/out", f"{scratch}/state")
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= alerts.GROUPS
+    _drop(spark.createDataFrame([(2, 5, 1, "A", "NY", "S", "no_show", None, dt.datetime(2022, 1, 14), dt.datetime(2022, 1, 14))],
+                                tables.CHECKINS_SCHEMA), scratch, "came")
+    assert [row[1] for row in _run(spark, scratch)] == [i for i in range(3 * alerts.GROUPS) if i != 5]
