@@ -23,6 +23,7 @@ from slotplan.session import run_dir
 
 SEGMENT_BYTES = 4_000_000
 BLOCK_BYTES = 16_000_000
+SEGMENTS_AT_ONCE = 4  # that a task holds in memory while it writes or reads the index
 GAP = 1024  # empty places between two documents, so that no phrase reaches from one into the next
 SEGMENTS = ("segment long, doc_ids array<long>, starts array<long>, n_words array<long>, "
             "terms array<binary>, ends array<long>, places binary")
@@ -58,7 +59,9 @@ def write_index(docs: DataFrame, path: str) -> None:
             yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds, strict=True)],
                                              names=[x.split()[0] for x in SEGMENTS.split(", ")])
 
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, SEGMENTS).write.parquet(path)
+    # Spark's writer looks at its memory after 100 rows at first, and a segment has megabytes.
+    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, SEGMENTS)
+     .write.option("parquet.block.row.count.limit", SEGMENTS_AT_ONCE).parquet(path))
 
 
 def windows_of(items: list[tuple], width: int) -> Iterator[tuple[int, tuple[bytes, ...]]]:

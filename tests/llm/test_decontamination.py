@@ -1,9 +1,11 @@
 """Benchmark passages against a plain search of every window in every text."""
 
+import glob
 import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from slotplan.llm import decontamination
@@ -84,3 +86,12 @@ def test_registered_columns(spark, small):
         n, hit, items = plain(texts[row.doc_id], benchmark, 10) if row.doc_id % 10 == 0 or row.contaminated else (None,) * 3
         if n is not None:
             assert tuple(row)[1:] == (n, hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), hit > 0)
+
+
+def test_tasks_hold_few_segments_at_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(decontamination, "SEGMENT_BYTES", 10)
+    docs = spark.createDataFrame([(i, f"words of text {i}") for i in range(50)], "doc_id long, text string").coalesce(1)
+    decontamination.write_index(docs, f"{scratch}/index")
+    files = [pq.ParquetFile(file).metadata for file in glob.glob(f"{scratch}/index/*.parquet")]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(groups) == 50 and max(groups) <= decontamination.SEGMENTS_AT_ONCE
