@@ -21,12 +21,14 @@ from slotplan.session import run_dir
 
 # Spark's increasing ids hold the partition above these bits and the row's place below.
 PLACE_BITS = 33
+# A task sorts about so many rows at most, so its memory doesn't grow with the table.
+ROWS_OF_RANGE = 500_000
 
 
 def sorted_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """The rows of ``df`` with ``_range``, ascending in ``order``, and ``_place``, from 0 in each range."""
     spark = df.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_OF_RANGE + 1)
     # The random part of the key splits rows that are equal in all of ``order``.
     placed = (df.withColumn("_split", F.rand(0)).repartitionByRange(ranges, *order, "_split")
               .sortWithinPartitions(*order).drop("_split").withColumn("_id", F.monotonically_increasing_id()))
@@ -41,7 +43,7 @@ def global_row_index(df: DataFrame, order: Sequence[str | Column], out: str = "r
     """Number all rows 1..n without gaps in ``order``; rows that tie take their numbers in any order."""
     rows = sorted_ranges(df, order)
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each range, so the configured number of partitions bounds the broadcast.
+    # One row for each range, so the broadcast stays small.
     starts = (rows.groupBy("_range").count()
               .select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start")))
     return rows.join(F.broadcast(starts), "_range").select(*df.columns, (F.col("_start") + F.col("_place") + 1).alias(out))

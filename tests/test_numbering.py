@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from slotplan.jobs import drive
+from slotplan.operators import indexing
 from slotplan.operators.indexing import global_row_index, group_row_index, sorted_ranges
 from slotplan.operators.ordering import shuffle_rows
 from slotplan.sources import tables
@@ -37,6 +38,12 @@ def test_ranges_are_even_on_a_heavy_tailed_key(spark):
     assert all(x[2] <= y[1] for x, y in zip(bounds, bounds[1:], strict=False))
 
 
+def test_ranges_stay_small_however_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "ROWS_OF_RANGE", 500)
+    sizes = [row["count"] for row in sorted_ranges(spark.range(60000), ["id"]).groupBy("_range").count().collect()]
+    assert sum(sizes) == 60000 and max(sizes) < 2 * 500
+
+
 def test_global_row_index_is_a_permutation_in_order(spark):
     df, rows = _data(spark)
     out = global_row_index(df, ["k", "g", "w"]).collect()
