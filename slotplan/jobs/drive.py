@@ -170,7 +170,9 @@ WITH dens AS (
   FROM employees GROUP BY city),
 slots AS (
   SELECT e.*, d.population, d.sequence,
-         row_number() OVER (ORDER BY d.sequence, e.city, e.emp_id) AS p,
+         row_number() OVER (ORDER BY d.sequence, e.city, e.emp_id,
+           e.first_name NULLS FIRST, e.last_name NULLS FIRST, e.company_name NULLS FIRST, e.address NULLS FIRST, e.county NULLS FIRST, e.state NULLS FIRST,
+           e.zip NULLS FIRST, e.phone1 NULLS FIRST, e.phone2 NULLS FIRST, e.email NULLS FIRST, e.web NULLS FIRST, e.source_file NULLS FIRST) AS p,
          count(*) OVER () AS n
   FROM employees e JOIN dens d ON e.city = d.city)
 """
@@ -220,7 +222,9 @@ WITH dens AS (
   FROM employees GROUP BY city),
 slots AS (
   SELECT e.*, d.population, d.sequence,
-         DATE '2021-08-25' + CAST((row_number() OVER (PARTITION BY e.city ORDER BY e.emp_id) - 1) // 100 AS INTEGER) AS slot_day
+         DATE '2021-08-25' + CAST((row_number() OVER (PARTITION BY e.city ORDER BY e.emp_id,
+           e.first_name NULLS FIRST, e.last_name NULLS FIRST, e.company_name NULLS FIRST, e.address NULLS FIRST, e.county NULLS FIRST, e.state NULLS FIRST,
+           e.zip NULLS FIRST, e.phone1 NULLS FIRST, e.phone2 NULLS FIRST, e.email NULLS FIRST, e.web NULLS FIRST, e.source_file NULLS FIRST) - 1) // 100 AS INTEGER) AS slot_day
   FROM employees e JOIN dens d ON e.city = d.city)
 """
 
