@@ -118,6 +118,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def gathered(keys: DataFrame) -> DataFrame:
+    """One row for each node with all its ``places`` in tables: rows of ``keys`` without the node's own columns."""
+    own = ["node", "component"]
+    return keys.groupBy(*own).agg(F.collect_list(F.struct(*(column for column in keys.columns if column not in own))).alias("places"))
+
+
 def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -173,7 +179,9 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     # The band hashes before the key's own tell whether two documents meet in an earlier table.
     bands = nodes.select("node", "first", "second")
     earlier = {name: F.slice(name, F.lit(1), F.col(at)) for name, at in (("first", "i"), ("second", "j"))}
-    members = written(open_keys.join(shapes, "node").join(largest, "key").join(bands, "node").withColumns(earlier), "members")
+    # Each document meets its bitmap and its band hashes once, however many keys it is in.
+    described = gathered(open_keys.join(largest, "key")).join(shapes, "node").join(bands, "node")
+    members = written(described.select("*", F.inline("places")).drop("places").withColumns(earlier), "members")
     # A pair of two components has a member outside the key's largest one. With g shingles in
     # x only and h in y only, |x| - g are common and |x| + h are in either.
     x, y = members.where("component <> largest").alias("x"), members.alias("y")

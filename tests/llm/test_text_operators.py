@@ -302,3 +302,10 @@ def test_near_duplicates_are_dropped_by_row(spark):
     rows = [(7, same), (7, same), (7, other), (3, same), (None, words(3, 50)), (None, words(3, 50)), (9, None), (9, "")]
     left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(7, other), (3, same), (None, words(3, 50)), (9, None), (9, "")]))
+
+
+def test_each_document_is_described_once_for_all_its_keys(spark):
+    rows = [(key, node, node % 2, key * node) for key in range(50) for node in range(3)]
+    places = near_duplicates.gathered(spark.createDataFrame(rows, "key long, node long, component long, i long")).collect()
+    assert sorted(row.node for row in places) == [0, 1, 2]
+    assert sorted((place.key, row.node, row.component, place.i) for row in places for place in row.places) == rows
