@@ -17,6 +17,8 @@ SPACE_BY_SPACE = re.compile(f" (?:[{SPACE}]|$)")
 RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 MOST_WORDS_KEPT = 1_000_000
 ENDS = ".,;:!?"
+# The tokenizer's result for a word is many times larger than its ids, so few are held at once.
+WORDS_AT_ONCE = 1000
 
 
 def tokenizer_file(name: str) -> str:
@@ -82,8 +84,8 @@ class Encoder(WordEncoder):
         self.tokenizer.no_truncation()
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
+        return [np.array(x.ids, "<u4").tobytes() for start in range(0, len(parts), WORDS_AT_ONCE)
+                for x in self.tokenizer.encode_batch_fast(parts[start:start + WORDS_AT_ONCE], add_special_tokens=False)]
 
 
 @kept_alone

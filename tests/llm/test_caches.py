@@ -3,7 +3,7 @@
 import numpy as np
 
 from slotplan.llm.batches import kept_alone
-from slotplan.llm.encoding import definition, encoder, tokenizer_file
+from slotplan.llm.encoding import Encoder, definition, encoder, tokenizer_file
 
 
 def test_one_result_is_kept_for_all_functions():
@@ -31,3 +31,18 @@ def test_words_with_punctuation_have_the_ids_of_the_library():
         for _ in range(2):
             for text, ids in zip(texts, encoder(definition(tokenizer_file(name))).encode(texts), strict=True):
                 assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_the_tokenizer_holds_few_results_at_once():
+    encode = Encoder(definition(tokenizer_file("byte_bpe_50k.json")))
+    library, calls = encode.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, parts, **options):
+            calls.append(len(parts))
+            return library.encode_batch_fast(parts, **options)
+
+    encode.tokenizer = Counted()
+    text = " ".join(f"word{number}" for number in range(2500))
+    assert np.frombuffer(encode.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(calls) <= 1000 and sum(calls) >= 2500
