@@ -3,7 +3,7 @@
 import numpy as np
 
 from slotplan.llm.batches import kept_alone
-from slotplan.llm.encoding import Encoder, definition, encoder, tokenizer_file
+from slotplan.llm.encoding import Encoder, Words, definition, encoder, tokenizer_file
 
 
 def test_one_result_is_kept_for_all_functions():
@@ -46,3 +46,29 @@ def test_the_tokenizer_holds_few_results_at_once():
     text = " ".join(f"word{number}" for number in range(2500))
     assert np.frombuffer(encode.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     assert max(calls) <= 1000 and sum(calls) >= 2500
+
+
+def test_only_odd_words_pass_the_whole_tokenizer():
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encode = Encoder(definition(tokenizer_file(name)))
+        library, calls = encode.tokenizer, []
+
+        class Counted:
+            def encode_batch_fast(self, parts, **options):
+                calls.extend(parts)
+                return library.encode_batch_fast(parts, **options)
+
+        encode.tokenizer = Counted()
+        # Made-up words; the dotted capital I becomes two characters in lower case.
+        text = "Élan vital,\nZwölf Möwen.\n\nA naïve İ_ words: it's x=1 ***\n end"
+        assert np.frombuffer(encode.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert not {part.strip() for part in calls} & {"Élan", "vital", "Zwölf", "Möwen", "naïve", "words", "end"}
+
+
+def test_few_words_are_kept_and_common_ones_stay():
+    encoded = []
+    words = Words(lambda word: encoded.append(word) or word.encode(), most=10)
+    for number in range(1000):
+        assert (words["common"], words[str(number)]) == (b"common", str(number).encode())
+        assert len(words) + len(words.earlier) <= 20
+    assert encoded.count("common") == 1
