@@ -154,9 +154,9 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     # A pair of band hashes can only be shared where the first one is, so others need no key.
     half_keys = nodes.select("node", F.posexplode("first").alias("i", "half"))
     shared = half_keys.groupBy("half").count().where("count > 1").select("half")
-    keys = (half_keys.join(shared, "half").join(nodes.select("node", "second"), "node")
-            .select("node", "half", "i", F.posexplode("second").alias("j", "other"))
-            .select("node", "i", "j", F.xxhash64("half", "other").alias("key")))
+    halves = written(half_keys.join(shared, "half"), "halves")
+    keys = (halves.join(nodes.select("node", "second"), "node").select("node", "half", F.explode("second").alias("other"))
+            .select("node", "half", F.xxhash64("half", "other").alias("key")))
     keys = written(keys, "keys")
     ends = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     tables = written(keys.join(ends, "key"), "tables")
@@ -168,27 +168,27 @@ def find_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
              .select(F.col("node").alias("a"), F.col("doc_id").alias("b")).where("a <> b"))
     found = written(connected_components(confirmed(stars, sets)), "found")
 
-    # Keys that still hold several components.
+    # Keys that still hold several components. Their documents meet once for each first hash
+    # that they share, not for each table, so a document has ``BANDS`` places at most.
     component = F.coalesce("component", "node").alias("component")
-    labelled = tables.join(found, "node", "left").select("key", "node", "i", "j", component)
-    apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = (tables.join(found, "node", "left").groupBy("half", "key").agg(F.min(component).alias("low"), F.max(component).alias("high"))
+             .where("low < high").select("half").distinct())
     shapes = sets.select("node", F.size("shingles").alias("size"), *(F.get("sketch", F.lit(i)).alias(f"bits{i}") for i in range(SKETCH)))
-    open_keys = labelled.join(apart.select("key"), "key").distinct()
-    largest = (open_keys.groupBy("key", "component").count()
-               .groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    # The band hashes before the key's own tell whether two documents meet in an earlier table.
-    bands = nodes.select("node", "first", "second")
-    earlier = {name: F.slice(name, F.lit(1), F.col(at)) for name, at in (("first", "i"), ("second", "j"))}
-    # Each document meets its bitmap and its band hashes once, however many keys it is in.
-    described = gathered(open_keys.join(largest, "key")).join(shapes, "node").join(bands, "node")
-    members = written(described.select("*", F.inline("places")).drop("places").withColumns(earlier), "members")
-    # A pair of two components has a member outside the key's largest one. With g shingles in
+    places = halves.join(apart, "half").join(found, "node", "left").select("half", "node", "i", component)
+    largest = (places.groupBy("half", "component").count()
+               .groupBy("half").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    # Each document meets its bitmap and its band hashes once, however many places it has.
+    described = gathered(places.join(largest, "half")).join(shapes, "node").join(nodes.select("node", "first", "second"), "node")
+    # The first hashes before a place's own tell whether two documents meet earlier.
+    earlier = F.slice("first", F.lit(1), F.col("i"))
+    members = written(described.select("*", F.inline("places")).drop("places").withColumn("first", earlier), "members")
+    # A pair of two components has a member outside the largest one. With g shingles in
     # x only and h in y only, |x| - g are common and |x| + h are in either.
     x, y = members.where("component <> largest").alias("x"), members.alias("y")
     only = lambda one, other: sum(F.bit_count(F.col(f"{one}.bits{i}").bitwiseAND(F.bitwise_not(f"{other}.bits{i}"))) for i in range(SKETCH))
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                   & ~F.arrays_overlap("x.first", "y.first") & ~F.arrays_overlap("x.second", "y.second")
-                   & (100 * only("x", "y") + PERCENT * only("y", "x") <= (100 - PERCENT) * F.col("x.size")))
+    rest = (x.join(y, (F.col("x.half") == F.col("y.half")) & (F.col("x.component") != F.col("y.component"))
+                   & (100 * only("x", "y") + PERCENT * only("y", "x") <= (100 - PERCENT) * F.col("x.size"))
+                   & F.arrays_overlap("x.second", "y.second") & ~F.arrays_overlap("x.first", "y.first"))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     links = confirmed(rest, sets).union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = connected_components(links.union(twins))

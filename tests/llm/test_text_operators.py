@@ -309,3 +309,18 @@ def test_each_document_is_described_once_for_all_its_keys(spark):
     places = near_duplicates.gathered(spark.createDataFrame(rows, "key long, node long, component long, i long")).collect()
     assert sorted(row.node for row in places) == [0, 1, 2]
     assert sorted((place.key, row.node, row.component, place.i) for row in places for place in row.places) == rows
+
+
+def test_documents_of_large_groups_have_few_places(spark, tmp_path, monkeypatch):
+    """A document is compared within its 20 first hashes, not within each of the 400 tables."""
+    monkeypatch.setattr(near_duplicates, "run_dir", lambda spark, name: str(tmp_path / name))
+    own = random.Random(5)
+    texts = []
+    for number in range(60):  # made-up copies of one text, some of them just too different for a link
+        text = words(1, 200).split()
+        for place in own.sample(range(200), 4 if number % 4 else 16):
+            text[place] = f"new{number}x{place}"
+        texts.append(" ".join(text))
+    near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()
+    places = spark.read.parquet(str(tmp_path / "near-duplicates" / "members")).groupBy("node").count().collect()
+    assert len(places) > 20 and max(row["count"] for row in places) <= near_duplicates.BANDS
