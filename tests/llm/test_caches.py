@@ -72,3 +72,17 @@ def test_few_words_are_kept_and_common_ones_stay():
         assert (words["common"], words[str(number)]) == (b"common", str(number).encode())
         assert len(words) + len(words.earlier) <= 20
     assert encoded.count("common") == 1
+
+
+def test_punctuation_and_capitals_make_no_new_words():
+    from tokenizers import Tokenizer
+
+    # Made-up texts, some with characters that need care in lower case or stand for nothing.
+    texts = ["So one, one. one*** One; one?!\nOne: ONE", "one\0, \0, one", "H̱ one, ẖ. İ, ß; a'b' it's, 'll, don't.", "one,", ", one. "]
+    for name, most in (("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 3)):
+        encode = Encoder(definition(tokenizer_file(name)))
+        library = Tokenizer.from_file(tokenizer_file(name))
+        for text in texts:
+            assert np.frombuffer(encode.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+            if text == texts[0]:
+                assert len([word for word in encode.after_space if word.lower()[:3] == "one"]) <= most
